@@ -5,16 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Sums of money run in this decimal type.  Eighteen places keep a double's
-#: exact binary value well below a cent, so rounding the sum half-to-even gives
-#: the same cents as rounding the exact sum of the doubles; twenty integer
-#: digits hold any realistic total.
+#: Sums of money run in this decimal type: eighteen places keep a double's
+#: exact binary value far below a cent, so rounding the sum half-to-even gives
+#: the cents of the exact sum of the doubles; twenty integer digits hold any
+#: realistic total, and the sum does not depend on the order of rows.
 EXACT_MONEY = "decimal(38,18)"
+_PART = "decimal(37,18)"
+_GRID = 1024.0
+
+
+def exact_decimal(x: Column) -> Column:
+    """A double's exact binary value as a decimal (to 1e-18).
+
+    A plain cast goes through the shortest decimal text (2.675 becomes 2.675,
+    although the double is 2.67499999...).  Splitting the double into a
+    multiple of 1/1024, whose decimal text is exact, and the remainder, which
+    is exact in double arithmetic and below 1/1024, keeps the true value.
+    """
+    hi = F.floor(x * F.lit(_GRID)) / F.lit(_GRID)
+    split = hi.cast(_PART) + (x - hi).cast(_PART)
+    return F.when(F.abs(x) < F.lit(2.0 ** 42), split).otherwise(x.cast(_PART))
 
 
 def exact_sum(amount: Column) -> Column:
-    """Order-independent sum of doubles (as a decimal), null over no rows."""
-    return F.sum(amount.cast(EXACT_MONEY))
+    """Sum of doubles computed exactly (as a decimal); null over no rows."""
+    return F.sum(exact_decimal(amount).cast(EXACT_MONEY))
 
 
 def cents(total: Column) -> Column:

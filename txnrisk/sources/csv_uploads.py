@@ -38,7 +38,8 @@ NULL_TOKENS = ["", "NA", "NULL", "nan", "NaN", "null", "N/A", "None"]
 TARGET_FIELDS = RAW_SCHEMA.fields[1:]
 
 BOM = "﻿"
-_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive quantifiers: no backtracking stack, however long a quoted cell is.
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _WHOLE = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

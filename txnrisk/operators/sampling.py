@@ -38,8 +38,13 @@ def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "i
     selection is exact without a global sort: negatives are cut into hash
     ranges of similar size, and each range learns how many negatives precede
     it, so a row is kept when fewer than ``target`` negatives hash below it.
-    Raises ``NotEnoughRowsError`` when the negatives run short.
+    Raises ``NotEnoughRowsError`` when the negatives run short.  Needs a
+    checkpoint folder (``spark.checkpoint.dir``).
     """
+    # The cleaned rows feed three passes (counts, hash ranges, selection);
+    # checkpoint them once in the shared folder instead of recomputing the
+    # deduplication for each.
+    clean = clean.checkpoint(eager=True)
     row = balance_target(clean, label, majority_num, minority_den).first()
     if not row["enough"]:
         raise NotEnoughRowsError(

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnrisk.functions.columns import with_computed
 from txnrisk.schemas import RAW_SCHEMA
 
 #: Cell texts read as missing values.
@@ -92,9 +93,11 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     data = paired.where((F.col("line_no") != F.col("_header_no"))
                         & (F.col("_text") != F.lit(""))
                         & (_strip_bom(F.col("_text")) != F.col("_header")))
-    data = data.select("line_id", "file_name", "line_no",
-                       F.transform(split_fields(F.col("_header")), unquote).alias("_names"),
-                       F.transform(split_fields(F.col("_text")), unquote).alias("_cells"))
+    data = with_computed(data.select("line_id", "file_name", "line_no", "_header", "_text"), "_split", F.struct(
+        F.transform(split_fields(F.col("_header")), unquote).alias("names"),
+        F.transform(split_fields(F.col("_text")), unquote).alias("cells")))
+    data = data.select("line_id", "file_name", "line_no", F.col("_split.names").alias("_names"),
+                       F.col("_split.cells").alias("_cells"))
 
     # Stage the cell texts, then type them, so each step stays small enough
     # for whole-stage code generation.

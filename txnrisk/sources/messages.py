@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import with_computed
 from txnrisk.schemas import MESSAGE_COLUMNS, MONEY_COLUMNS
 
 REJECT_REASONS = ["empty", "bad_encoding", "bad_json", "missing_field", "bad_type", "not_finite"]
@@ -65,8 +66,8 @@ def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str
     if keep is None:
         keep = [c for c in ("record_id",) if c in records.columns]
     staged = records.select(*keep, F.col(value_col).alias("_value"))
-    staged = staged.withColumn("_msg", F.when(F.is_valid_utf8(F.col("_value").cast("string")),
-                                              parse_payload(F.col("_value"))))
+    staged = with_computed(staged, "_msg", F.when(F.is_valid_utf8(F.col("_value").cast("string")),
+                                                  parse_payload(F.col("_value"))))
     kinds = field_kinds()
 
     empty = F.col("_value").isNull() | (F.length(F.col("_value")) == 0)
@@ -130,7 +131,8 @@ def message_field_profile(records: DataFrame, value_col: str = "value") -> DataF
     All nine fields appear, with zeros.
     """
     value = F.col(value_col)
-    staged = records.select(F.when(F.is_valid_utf8(value.cast("string")), parse_payload(value)).alias("_msg"))
+    staged = with_computed(records.select(value.alias("_value")), "_msg",
+                           F.when(F.is_valid_utf8(F.col("_value").cast("string")), parse_payload(F.col("_value"))))
     decodable = staged.where(F.col("_msg").isNotNull() & F.col(f"_msg.{_CORRUPT}").isNull())
     kinds = field_kinds()
     aggs = []

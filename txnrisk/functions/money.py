@@ -21,10 +21,15 @@ def exact_decimal(x: Column) -> Column:
     although the double is 2.67499999...).  Splitting the double into a
     multiple of 1/1024, whose decimal text is exact, and the remainder, which
     is exact in double arithmetic and below 1/1024, keeps the true value.
+    NaN and infinities have no decimal value and give null.
     """
-    hi = F.floor(x * F.lit(_GRID)) / F.lit(_GRID)
-    split = hi.cast(_PART) + (x - hi).cast(_PART)
-    return F.when(F.abs(x) < F.lit(2.0 ** 42), split).otherwise(x.cast(_PART))
+    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    safe = F.when(F.abs(x) < F.lit(2.0 ** 42), x)
+    hi = F.floor(safe * F.lit(_GRID)) / F.lit(_GRID)
+    split = hi.cast(_PART) + (safe - hi).cast(_PART)
+    return (F.when(~finite, F.lit(None).cast(_PART))
+            .when(F.abs(x) < F.lit(2.0 ** 42), split)
+            .otherwise(x.try_cast(_PART)))
 
 
 def exact_sum(amount: Column) -> Column:

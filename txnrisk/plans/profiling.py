@@ -87,7 +87,7 @@ WITH c AS (
   QUALIFY row_number() OVER (PARTITION BY step, type, amount, oldbalanceOrg, newbalanceOrig ORDER BY line_no) = 1
 ), p AS (
   SELECT nameDest, count(*) FILTER (WHERE isFraud = 1) AS fraud_rows,
-         CAST(round_even(coalesce(sum(CAST(amount AS DECIMAL(38,18))) FILTER (WHERE isFraud = 1), 0), 2) AS DOUBLE)
+         CAST(round_even(coalesce(sum(TRY_CAST(amount AS DECIMAL(38,18))) FILTER (WHERE isFraud = 1), 0), 2) AS DOUBLE)
            AS fraud_amount,
          count(*) AS all_rows
   FROM c GROUP BY nameDest

@@ -115,7 +115,7 @@ _DISTINCT_SCORED = "(SELECT DISTINCT * FROM txn_scored)"
 DASHBOARD_KPIS_SQL = f"""
 SELECT count(*) AS total_transactions, count(*) FILTER (WHERE prediction = 1.0) AS fraud_detected,
        coalesce(count(*) FILTER (WHERE prediction = 1.0) * 100.0 / nullif(count(*), 0), 0.0) AS fraud_rate,
-       CAST(round_even(coalesce(sum(CAST(amount AS DECIMAL(38,18))) FILTER (WHERE prediction = 1.0), 0), 2)
+       CAST(round_even(coalesce(sum(TRY_CAST(amount AS DECIMAL(38,18))) FILTER (WHERE prediction = 1.0), 0), 2)
             AS DOUBLE) AS fraud_volume
 FROM ({WORKING_SET_SQL}) w
 """
@@ -123,7 +123,7 @@ FROM ({WORKING_SET_SQL}) w
 FRAUD_KPIS_TOTAL_SQL = f"""
 SELECT count(*) AS transactions, count(*) FILTER (WHERE prediction = 1.0) AS flagged,
        coalesce(count(*) FILTER (WHERE prediction = 1.0) * 100.0 / nullif(count(*), 0), 0.0) AS fraud_rate,
-       CAST(round_even(coalesce(sum(CAST(amount AS DECIMAL(38,18))) FILTER (WHERE prediction = 1.0), 0), 2)
+       CAST(round_even(coalesce(sum(TRY_CAST(amount AS DECIMAL(38,18))) FILTER (WHERE prediction = 1.0), 0), 2)
             AS DOUBLE) AS flagged_volume,
        coalesce(avg(fraud_probability), 0.0) AS mean_probability
 FROM {_DISTINCT_SCORED} d
@@ -160,7 +160,7 @@ WHERE prediction = 1.0
 
 FRAUD_KPIS_BY_STEP_SQL = f"""
 SELECT step, count(*) AS transactions, count(*) FILTER (WHERE prediction = 1.0) AS flagged,
-       CAST(round_even(coalesce(sum(CAST(amount AS DECIMAL(38,18))) FILTER (WHERE prediction = 1.0), 0), 2)
+       CAST(round_even(coalesce(sum(TRY_CAST(amount AS DECIMAL(38,18))) FILTER (WHERE prediction = 1.0), 0), 2)
             AS DOUBLE) AS flagged_volume,
        count(*) FILTER (WHERE prediction = 1.0) * 100.0 / count(*) AS fraud_rate
 FROM {_DISTINCT_SCORED} d GROUP BY step

@@ -30,12 +30,15 @@ def working_set(scored: DataFrame, size: int = WORKING_SET_SIZE) -> DataFrame:
 
 
 def distinct_transactions(scored: DataFrame) -> DataFrame:
-    """One row per transaction_id; retried copies are identical, so any copy serves.
+    """One row per transaction_id.
 
-    Planned as a hash aggregation with a map-side step, so a transaction
-    written many times is collapsed before the shuffle.
+    The sink rewrites a retried batch as exact copies, so distinct rows are
+    distinct transactions.  ``distinct`` plans as a hash aggregation with a
+    map-side step and no aggregation buffers, so a transaction written many
+    times is collapsed before the shuffle (``scored_table_validation``
+    reports copies that differ).
     """
-    return scored.dropDuplicates(["transaction_id"])
+    return scored.distinct()
 
 
 def _rate(part: Column, whole: Column) -> Column:

@@ -31,7 +31,7 @@ def balance_target(clean: DataFrame, label: str = "isFraud", majority_num: int =
 
 def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "isFraud",
                          majority_num: int = 60, minority_den: int = 40, salt: str = UNDERSAMPLE_SALT,
-                         buckets: int = 64) -> DataFrame:
+                         buckets: int = 64, materialize: bool = True) -> DataFrame:
     """Keep every positive and exactly the target number of negatives.
 
     The kept negatives are those with the smallest md5 of salt + key.  The
@@ -39,12 +39,14 @@ def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "i
     ranges of similar size, and each range learns how many negatives precede
     it, so a row is kept when fewer than ``target`` negatives hash below it.
     Raises ``NotEnoughRowsError`` when the negatives run short.  Needs a
-    checkpoint folder (``spark.checkpoint.dir``).
+    checkpoint folder (``spark.checkpoint.dir``); pass ``materialize=False``
+    when ``clean`` is already materialized.
     """
     # The cleaned rows feed three passes (counts, hash ranges, selection);
     # checkpoint them once in the shared folder instead of recomputing the
     # deduplication for each.
-    clean = clean.checkpoint(eager=True)
+    if materialize:
+        clean = clean.checkpoint(eager=True)
     row = balance_target(clean, label, majority_num, minority_den).first()
     if not row["enough"]:
         raise NotEnoughRowsError(

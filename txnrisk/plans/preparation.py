@@ -88,14 +88,13 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile(raw: DataFrame) -> dict:
-    """Shape, class counts, null counts and cleaning losses of a labelled table."""
-    shape = cleaning.table_shape(raw).first()
+    """Shape, class counts and null counts of a labelled table (two scans)."""
+    counts = raw.agg(F.count(F.lit(1)).alias("_rows"), F.count_if(cleaning.complete_rows(raw)).alias("_complete"),
+                     *[F.count_if(cleaning.missing(raw, c)).alias(c) for c in raw.columns]).first()
     classes = {r["isFraud"]: r["rows"] for r in cleaning.class_distribution(raw).collect()}
-    nulls = {r["column_name"]: r["missing"] for r in cleaning.null_counts(raw).collect()}
-    audit = cleaning.cleaning_audit(raw).first().asDict()
-    return {"rows": shape["rows"], "columns": shape["columns"], "column_names": list(shape["column_names"]),
-            "class_counts": classes, "null_counts": nulls, "audit": audit,
-            "duplicates_removed": audit["after_nulls"] - audit["after_dedup"]}
+    return {"rows": counts["_rows"], "columns": len(raw.columns), "column_names": list(raw.columns),
+            "class_counts": classes, "null_counts": {c: counts[c] for c in raw.columns},
+            "after_nulls": counts["_complete"]}
 
 
 def prepare_training_set(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -108,12 +107,14 @@ def prepare_training_set(spark: SparkSession, data_dir: str, output: str | None
     rows than the balance target.
     """
     raw = raw_table(spark, data_dir)
+    # The cleaned table feeds the report and all sampling passes: compute it once.
+    clean = cleaning.clean_transactions(raw).checkpoint(eager=True)
     if report:
         facts = profile(raw)
         log.info("labelled table: %d rows x %d columns %s", facts["rows"], facts["columns"], facts["column_names"])
         log.info("class counts: %s; null counts: %s", facts["class_counts"], facts["null_counts"])
-        log.info("rows removed as duplicates: %d", facts["duplicates_removed"])
-    prepared = sampling.undersample_majority(cleaning.clean_transactions(raw)).select(*TRAINING_COLUMNS)
+        log.info("rows removed as duplicates: %d", facts["after_nulls"] - clean.count())
+    prepared = sampling.undersample_majority(clean, materialize=False).select(*TRAINING_COLUMNS)
     target = output or run_folder(spark, "prepare_training_set")
     prepared.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
     return read_training_table(spark, target)

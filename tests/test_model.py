@@ -155,3 +155,16 @@ def test_assembled_vectors_have_model_width(spark, sf001):
     model = model_ops.load_model(spark.read.parquet(f"{sf001}/risk_models.parquet"))
     rows = training.assemble_feature_vectors(spark, sf001).limit(50).collect()
     assert all(len(r["features"]) == 8 + len(model.type_labels) for r in rows)
+
+
+def test_drift_by_step_matches_pandas(spark, sf001):
+    models = _models(spark, sf001)
+    got = evaluation_jobs.model_drift_by_step(spark, sf001).toPandas().set_index(["model_version", "step"])
+    pdf = evaluation.score_versions(cleaned_table(spark, sf001), models, keep=["step"]).toPandas()
+    want = pdf.groupby(["model_version", "step"]).agg(n=("actual", "size"), mean=("fraud_probability", "mean"),
+                                                      n_flagged=("prediction", "sum"))
+    assert len(got) == len(want)
+    joined = want.join(got)
+    assert (joined["n"] == joined["rows"]).all()
+    assert np.allclose(joined["mean"], joined["mean_probability"], rtol=1e-12)
+    assert (joined["n_flagged"].astype(int) == joined["flagged"].astype(int)).all()

@@ -21,6 +21,8 @@ CASES = [
     (profiling.balance_error_profile, profiling.BALANCE_ERROR_PROFILE_SQL),
     (profiling.amount_stats_by_type, profiling.AMOUNT_STATS_BY_TYPE_SQL),
     (profiling.top_fraud_payees, profiling.TOP_FRAUD_PAYEES_SQL),
+    (profiling.sender_velocity, profiling.SENDER_VELOCITY_SQL),
+    (profiling.payee_fan_in, profiling.PAYEE_FAN_IN_SQL),
     (reporting.working_set, reporting.WORKING_SET_SQL),
     (reporting.dashboard_kpis, reporting.DASHBOARD_KPIS_SQL),
     (reporting.fraud_kpis_total, reporting.FRAUD_KPIS_TOTAL_SQL),

@@ -17,13 +17,15 @@ from txnrisk.operators.ordered import totals_before
 THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
 
-def score_versions(df: DataFrame, models: list[RiskModel], label: str = "isFraud") -> DataFrame:
+def score_versions(df: DataFrame, models: list[RiskModel], label: str = "isFraud",
+                   keep: list[str] = ()) -> DataFrame:
     """Long table (model_version, actual, fraud_probability, prediction) for every row and model."""
     rows = scorable(df)
     cols = {f"_p{m.model_version}": m.probability() for m in models}
-    wide = rows.select(F.col(label).alias("actual"), *[c.alias(n) for n, c in cols.items()])
+    wide = rows.select(*keep, F.col(label).alias("actual"), *[c.alias(n) for n, c in cols.items()])
     pairs = ", ".join(f"{m.model_version}L, `_p{m.model_version}`" for m in models)
-    long = wide.select("actual", F.expr(f"stack({len(models)}, {pairs}) as (model_version, fraud_probability)"))
+    long = wide.select(*keep, "actual",
+                       F.expr(f"stack({len(models)}, {pairs}) as (model_version, fraud_probability)"))
     thresholds = F.create_map(*[x for m in models for x in (F.lit(m.model_version), F.lit(float(m.threshold)))])
     return long.withColumn(
         "prediction",
@@ -92,3 +94,13 @@ def compare_versions(scored: DataFrame, buckets: int = 64) -> DataFrame:
     # Both sides have one row per model version.
     return pr.join(F.broadcast(auc), "model_version", "left").select(
         "model_version", "flagged", "true_positives", "precision", "recall", "auc")
+
+
+def drift_by_step(scored: DataFrame) -> DataFrame:
+    """Per model version and step: rows, labelled fraud, mean probability and flagged share."""
+    agg = scored.groupBy("model_version", "step").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("actual") == 1).alias("fraud_rows"),
+        F.avg("fraud_probability").alias("mean_probability"),
+        F.count_if(F.col("prediction") == 1.0).alias("flagged"))
+    return agg.select("model_version", "step", "rows", "fraud_rows", "mean_probability", "flagged",
+                      (F.col("flagged") / F.col("rows")).alias("flagged_share"))

@@ -94,3 +94,44 @@ def top_fraud_payees(clean: DataFrame, k: int = 20) -> DataFrame:
     # At most k rows remain, so one window ranks them.
     rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int")
     return top.select(rank.alias("payee_rank"), "nameDest", "fraud_rows", "fraud_amount", "all_rows")
+
+
+def sender_velocity(clean: DataFrame, k: int = 50) -> DataFrame:
+    """Senders ranked by their busiest hour: peak transactions in one step.
+
+    Two aggregations (per sender and step, then per sender), each with a
+    map-side step, so a very busy account is collapsed before each shuffle.
+    Ties go by total transactions, then by account name.
+    """
+    per_hour = clean.groupBy("nameOrig", "step").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum(F.col("amount")).alias("volume"),
+        F.count_if(F.col("isFraud") == 1).alias("fraud"))
+    per_sender = per_hour.groupBy("nameOrig").agg(
+        F.max("n").alias("peak_hour_transactions"), F.sum("n").alias("transactions"),
+        F.count(F.lit(1)).alias("active_steps"), cents(F.sum("volume")).alias("volume"),
+        F.sum("fraud").alias("fraud_rows"))
+    order = [F.col("peak_hour_transactions").desc(), F.col("transactions").desc(), F.col("nameOrig").asc()]
+    top = per_sender.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int")
+    return top.select(rank.alias("sender_rank"), "nameOrig", "peak_hour_transactions", "transactions",
+                      "active_steps", "volume", F.col("fraud_rows").cast("long").alias("fraud_rows"))
+
+
+def payee_fan_in(clean: DataFrame, k: int = 50) -> DataFrame:
+    """Payees ranked by distinct senders, with traffic and labelled fraud.
+
+    Exact distinct counts come from grouping by (payee, sender) first; a
+    merchant paid by a large share of all senders is still spread over tasks
+    by the sender key before the second aggregation.
+    """
+    pairs = clean.groupBy("nameDest", "nameOrig").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("isFraud") == 1).alias("fraud"))
+    per_payee = pairs.groupBy("nameDest").agg(
+        F.count(F.lit(1)).alias("senders"), F.sum("n").alias("transactions"),
+        F.sum("fraud").cast("long").alias("fraud_rows"),
+        F.count_if(F.col("fraud") > 0).alias("fraud_senders"))
+    order = [F.col("senders").desc(), F.col("transactions").desc(), F.col("nameDest").asc()]
+    top = per_payee.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int")
+    return top.select(rank.alias("payee_rank"), "nameDest", "senders", "transactions", "fraud_rows",
+                      "fraud_senders", (F.col("fraud_rows") / F.col("transactions")).alias("fraud_share"))

@@ -54,3 +54,10 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     models = model_ops.load_models(read_table(spark, data_dir, "risk_models"))
     scored = evaluation.score_versions(cleaned_table(spark, data_dir), models)
     return evaluation.compare_versions(scored)
+
+
+def model_drift_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved version's mean score and flag rate per hourly step of the cleaned labelled table."""
+    models = model_ops.load_models(read_table(spark, data_dir, "risk_models"))
+    scored = evaluation.score_versions(cleaned_table(spark, data_dir), models, keep=["step"])
+    return evaluation.drift_by_step(scored)

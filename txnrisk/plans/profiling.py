@@ -38,6 +38,16 @@ def top_fraud_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.top_fraud_payees(cleaned_table(spark, data_dir))
 
 
+def sender_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 sending accounts with the busiest single hour in the cleaned table."""
+    return profiles.sender_velocity(cleaned_table(spark, data_dir))
+
+
+def payee_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 payees with the most distinct senders in the cleaned table."""
+    return profiles.payee_fan_in(cleaned_table(spark, data_dir))
+
+
 FRAUD_RATE_BY_TYPE_SQL = """
 SELECT type, count(*) AS rows, count(*) FILTER (WHERE isFraud = 1) AS fraud_rows,
        count(*) FILTER (WHERE isFraud = 1) / count(*) AS fraud_rate
@@ -75,7 +85,7 @@ SELECT type, count(*) AS rows,
 FROM txn_raw WHERE type IS NOT NULL GROUP BY type
 """
 
-TOP_FRAUD_PAYEES_SQL = """
+CLEANED_CTE = """
 WITH c AS (
   SELECT * FROM txn_raw
   WHERE step IS NOT NULL AND type IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
@@ -85,7 +95,10 @@ WITH c AS (
     AND newbalanceDest IS NOT NULL AND NOT isnan(newbalanceDest)
     AND isFraud IS NOT NULL AND isFlaggedFraud IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY step, type, amount, oldbalanceOrg, newbalanceOrig ORDER BY line_no) = 1
-), p AS (
+)
+"""
+
+TOP_FRAUD_PAYEES_SQL = CLEANED_CTE + """, p AS (
   SELECT nameDest, count(*) FILTER (WHERE isFraud = 1) AS fraud_rows,
          CAST(round_even(coalesce(sum(TRY_CAST(amount AS DECIMAL(38,18))) FILTER (WHERE isFraud = 1), 0), 2) AS DOUBLE)
            AS fraud_amount,
@@ -97,3 +110,28 @@ SELECT CAST(row_number() OVER (ORDER BY fraud_rows DESC, fraud_amount DESC, name
 FROM p WHERE fraud_rows >= 1
 ORDER BY payee_rank LIMIT 20
 """
+
+SENDER_VELOCITY_SQL = CLEANED_CTE + """,
+h AS (SELECT nameOrig, step, count(*) AS n, sum(TRY_CAST(amount AS DECIMAL(38,18))) AS volume,
+             count(*) FILTER (WHERE isFraud = 1) AS fraud
+      FROM c GROUP BY nameOrig, step),
+s AS (SELECT nameOrig, max(n) AS peak_hour_transactions, sum(n) AS transactions, count(*) AS active_steps,
+             CAST(round_even(sum(volume), 2) AS DOUBLE) AS volume, sum(fraud) AS fraud_rows
+      FROM h GROUP BY nameOrig)
+SELECT CAST(row_number() OVER (ORDER BY peak_hour_transactions DESC, transactions DESC, nameOrig) AS INTEGER)
+         AS sender_rank, nameOrig, peak_hour_transactions, CAST(transactions AS BIGINT) AS transactions,
+       active_steps, volume, CAST(fraud_rows AS BIGINT) AS fraud_rows
+FROM s ORDER BY sender_rank LIMIT 50
+"""
+
+PAYEE_FAN_IN_SQL = CLEANED_CTE + """,
+pr AS (SELECT nameDest, nameOrig, count(*) AS n, count(*) FILTER (WHERE isFraud = 1) AS fraud
+       FROM c GROUP BY nameDest, nameOrig),
+p AS (SELECT nameDest, count(*) AS senders, sum(n) AS transactions, sum(fraud) AS fraud_rows,
+             count(*) FILTER (WHERE fraud > 0) AS fraud_senders
+      FROM pr GROUP BY nameDest)
+SELECT CAST(row_number() OVER (ORDER BY senders DESC, transactions DESC, nameDest) AS INTEGER) AS payee_rank,
+       nameDest, senders, CAST(transactions AS BIGINT) AS transactions, CAST(fraud_rows AS BIGINT) AS fraud_rows,
+       fraud_senders, fraud_rows / transactions AS fraud_share
+FROM p ORDER BY payee_rank LIMIT 50
+"""

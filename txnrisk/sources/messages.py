@@ -80,7 +80,7 @@ def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str
     bad_type = ~step_int | ~_is_integer(kinds["timestamp"]) | (kinds["transaction_id"] != F.lit("STRING"))
     for c in MONEY_COLUMNS:
         bad_type = bad_type | ~_is_number(kinds[c])
-    money = {c: F.variant_get(F.col(f"_msg.{c}"), "$", "double") for c in MONEY_COLUMNS}
+    money = {c: F.try_variant_get(F.col(f"_msg.{c}"), "$", "double") for c in MONEY_COLUMNS}
     not_finite = F.lit(False)
     for c in MONEY_COLUMNS:
         not_finite = not_finite | F.isnan(money[c]) | (F.abs(money[c]) == F.lit(float("inf")))
@@ -95,11 +95,11 @@ def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str
     ok = F.col("reject_reason").isNull()
 
     fields = {
-        "step": F.when(ok, F.variant_get(F.col("_msg.step"), "$", "int")),
-        "type": F.when(ok & (kinds["type"] == F.lit("STRING")), F.variant_get(F.col("_msg.type"), "$", "string")),
+        "step": F.when(ok, F.try_variant_get(F.col("_msg.step"), "$", "int")),
+        "type": F.when(ok & (kinds["type"] == F.lit("STRING")), F.try_variant_get(F.col("_msg.type"), "$", "string")),
         **{c: F.when(ok, money[c]) for c in MONEY_COLUMNS},
-        "timestamp": F.when(ok, F.variant_get(F.col("_msg.timestamp"), "$", "bigint")),
-        "transaction_id": F.when(ok, F.variant_get(F.col("_msg.transaction_id"), "$", "string")),
+        "timestamp": F.when(ok, F.try_variant_get(F.col("_msg.timestamp"), "$", "bigint")),
+        "transaction_id": F.when(ok, F.try_variant_get(F.col("_msg.transaction_id"), "$", "string")),
     }
     return staged.select(*keep, *[fields[c].alias(c) for c in MESSAGE_COLUMNS], "reject_reason")
 

@@ -50,8 +50,12 @@ def test_odd_rows(spark, odd, job, sql):
 
 
 def test_scored_table_validation(spark, sf001, scratch):
-    assert_same(reporting.scored_table_validation(spark, sf001, quarantine=scratch),
-                reporting.SCORED_TABLE_VALIDATION_SQL, sf001)
+    problems = reporting.scored_table_validation(spark, sf001, quarantine=scratch)
+    assert_same(problems, reporting.SCORED_TABLE_VALIDATION_SQL, sf001)
+    rows = spark.read.parquet(f"{scratch}/rows")
+    ids = {r["transaction_id"] for r in problems.select("transaction_id").distinct().collect()}
+    assert rows.count() == len(ids) == rows.select("transaction_id").distinct().count()
+    assert {r["transaction_id"] for r in rows.collect()} == ids
 
 
 def test_prepare_training_set_writes_csv(spark, sf001, scratch):

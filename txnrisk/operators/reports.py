@@ -165,25 +165,41 @@ def row_problems(threshold: float = 0.5) -> dict[str, Column]:
     }
 
 
-def scored_table_validation(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """One row per (transaction_id, problem) with the rows showing it.
+def validation_groups(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per transaction_id: its rows, the count of each problem and one copy of the row.
 
-    A single aggregation by transaction_id counts every problem, and a
-    transaction written more than once shows 'repeated_row' on all its rows.
+    One aggregation by transaction_id serves both the problem list and the
+    quarantine, so the table is shuffled once and never joined to itself.
     """
     checks = row_problems(threshold)
+    others = [c for c in SCORED_COLUMNS if c != "transaction_id"]
     agg = scored.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(n) for n, c in checks.items()])
-    agg = agg.withColumn("repeated_row", F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(F.lit(0)))
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(n) for n, c in checks.items()],
+        F.first(F.struct(*others)).alias("_row"))
+    return agg.withColumn("repeated_row", F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(F.lit(0)))
+
+
+def scored_table_validation(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """One row per (transaction_id, problem) with the rows showing it.
+
+    A transaction written more than once shows 'repeated_row' on all its rows.
+    """
+    return problem_list(validation_groups(scored, threshold))
+
+
+def problem_list(groups: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in PROBLEMS)
-    long = agg.select("transaction_id", F.expr(f"stack({len(PROBLEMS)}, {stack}) as (problem, occurrences)"))
+    long = groups.select("transaction_id", F.expr(f"stack({len(PROBLEMS)}, {stack}) as (problem, occurrences)"))
     return long.where(F.col("occurrences") > 0).withColumn("occurrences", F.col("occurrences").cast("long"))
 
 
-def offending_rows(scored: DataFrame, problems: DataFrame) -> DataFrame:
-    """Rows of the scored table that belong to a transaction with a problem."""
-    ids = problems.select("transaction_id").distinct()
-    return scored.join(ids, "transaction_id", "left_semi")
+def quarantine_rows(groups: DataFrame) -> DataFrame:
+    """One copy of each scored row with a problem, with its copies and problem names."""
+    found = F.filter(F.array(*[F.when(F.col(n) > 0, F.lit(n)) for n in PROBLEMS]), lambda x: x.isNotNull())
+    bad = groups.withColumn("problems", found).where(F.size("problems") > 0)
+    others = [c for c in SCORED_COLUMNS if c != "transaction_id"]
+    return bad.select("transaction_id", *[F.col(f"_row.{c}").alias(c) for c in others],
+                      F.col("_rows").alias("copies"), "problems")
 
 
 def probability_histogram(scored: DataFrame, bins: int = 10) -> DataFrame:

@@ -85,17 +85,17 @@ def top_alerts_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_table_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Scored rows that break the sink's rules, per transaction and problem.
 
-    Offending rows are written to ``quarantine`` (default: a new folder under
-    the shared checkpoint folder); the problem list is returned from the
-    written copy.
+    One copy of each offending row (with its number of copies and problem
+    names) is written to ``<quarantine>/rows`` (default: a new folder under
+    the shared checkpoint folder).
     """
-    scored = scored_table(spark, data_dir)
-    problems = reports.scored_table_validation(scored)
+    groups = reports.validation_groups(scored_table(spark, data_dir))
     target = quarantine or run_folder(spark, "scored_table_validation")
-    problems.write.mode("overwrite").parquet(f"{target}/problems")
-    written = spark.read.parquet(f"{target}/problems")
-    reports.offending_rows(scored, written).write.mode("overwrite").parquet(f"{target}/rows")
-    return written
+    # Materialize the per-transaction checks once; both outputs derive from them.
+    groups.write.mode("overwrite").parquet(f"{target}/checks")
+    checks = spark.read.parquet(f"{target}/checks")
+    reports.quarantine_rows(checks).write.mode("overwrite").parquet(f"{target}/rows")
+    return reports.problem_list(checks)
 
 
 def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

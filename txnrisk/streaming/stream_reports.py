@@ -2,8 +2,9 @@
 
 All of them count each transaction once, at its first valid delivery:
 redeliveries repeat the same bytes, so the stream keeps a per-transaction
-deduplication state (``dropDuplicates`` on the ID and send time, bounded by a
-watermark on the send time where the report is time-windowed).
+deduplication state (``dropDuplicates`` on the ID and send time), bounded by a
+watermark on the send time so that state older than the lateness bound is
+dropped.
 
 Aggregates run in ``update`` mode: every micro-batch writes the groups it
 changed under its batch id, and a report is read by taking each group's row
@@ -42,7 +43,13 @@ def _batches_to(folder: str):
     return handle
 
 
-def stream_dedup_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def _timed(valid: DataFrame, lateness: str) -> DataFrame:
+    """Valid records with their send time as the event time, under a watermark."""
+    return valid.withColumn("send_ts", F.timestamp_seconds("timestamp")).withWatermark("send_ts", lateness)
+
+
+def stream_dedup_transactions(spark: SparkSession, data_dir: str, output: str | None = None,
+                              lateness: str = SEND_TIME_LATENESS) -> DataFrame:
     """One row per transaction: its first valid record, broker time and delivery count.
 
     The stream keeps per-transaction state (smallest record and count);
@@ -50,18 +57,25 @@ def stream_dedup_transactions(spark: SparkSession, data_dir: str, output: str |
     transaction is the result.  A restart resumes from the checkpointed state.
     """
     target = output or run_folder(spark, "stream_dedup_transactions")
-    valid = messages.valid_messages(_decoded_stream(spark, data_dir))
-    per_id = valid.groupBy("transaction_id").agg(
+    valid = _timed(messages.valid_messages(_decoded_stream(spark, data_dir)), lateness)
+    # Redeliveries repeat the payload, so a transaction has one send time; keying
+    # the state by it lets the watermark drop transactions older than the bound.
+    per_id = valid.groupBy("transaction_id", "send_ts").agg(
         F.min(F.struct("record_id", "broker_ts")).alias("first"), F.count(F.lit(1)).alias("deliveries"))
-    run_stream(per_id, f"{target}/checkpoint", _batches_to(f"{target}/updates"), output_mode="update")
+    run_stream(per_id.drop("send_ts"), f"{target}/checkpoint", _batches_to(f"{target}/updates"),
+               output_mode="update")
     latest = resolve_latest(read_batches(spark, f"{target}/updates"), ["transaction_id"])
     return latest.select("transaction_id", F.col("first.record_id").alias("record_id"),
                          F.col("first.broker_ts").alias("broker_ts"), "deliveries")
 
 
-def _first_deliveries(decoded: DataFrame) -> DataFrame:
-    """Valid records, one per transaction (the copy seen first)."""
-    return messages.valid_messages(decoded).dropDuplicates(["transaction_id"])
+def _first_deliveries(decoded: DataFrame, lateness: str = SEND_TIME_LATENESS) -> DataFrame:
+    """Valid records, one per transaction (the copy seen first).
+
+    Deduplication state is kept per (transaction, send time) and dropped once
+    the send-time watermark passes, so it stays bounded on an endless topic.
+    """
+    return _timed(messages.valid_messages(decoded), lateness).dropDuplicates(["transaction_id", "send_ts"])
 
 
 def stream_running_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -125,9 +139,7 @@ def stream_hourly_flagged(spark: SparkSession, data_dir: str, output: str | None
     """
     target = output or run_folder(spark, "stream_hourly_flagged")
     model = load_model(read_table(spark, data_dir, "risk_models"))
-    valid = messages.valid_messages(_decoded_stream(spark, data_dir))
-    timed = valid.withColumn("send_ts", F.timestamp_seconds("timestamp")).withWatermark("send_ts", lateness)
-    firsts = score(timed.dropDuplicates(["transaction_id", "send_ts"]), model)
+    firsts = score(_first_deliveries(_decoded_stream(spark, data_dir), lateness), model)
     window_start = send_hour(F.col("timestamp"))
     late = F.col("broker_ts") > window_start + F.expr("INTERVAL 2 HOURS")
     flagged = F.col("prediction") == 1.0

@@ -1,7 +1,6 @@
 """Scoring against the closed form, model quality metrics, fitting and saving."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F

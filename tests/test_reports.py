@@ -4,7 +4,6 @@ import datetime as dt
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import reports

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.money import cents, clock_text, dollars, exact_sum, flagged_volume, thousands
+from txnrisk.functions.money import clock_text, dollars, flagged_volume, thousands
 from txnrisk.schemas import SCORED_COLUMNS
 
 WORKING_SET_SIZE = 5000

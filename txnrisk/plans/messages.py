@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.schemas import MESSAGE_COLUMNS
 from txnrisk.session import run_folder
 from txnrisk.sources import messages
 from txnrisk.sources.sinks import write_messages

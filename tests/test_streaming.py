@@ -136,3 +136,25 @@ def test_hourly_flagged_equals_batch(spark, sf001):
     joined = want.join(got, rsuffix="_got")
     for c in ["transactions", "flagged", "late_dropped"]:
         assert (joined[c] == joined[f"{c}_got"]).all(), c
+
+
+def test_scoring_stream_restart_mid_topic(spark, sf001, scratch):
+    # The topic stored as a folder of parts, consumed one part per trigger.
+    data = f"{scratch}/data"
+    spark.read.parquet(f"{sf001}/txn_messages.parquet").repartition(6, "record_id") \
+        .write.parquet(f"{data}/txn_messages.parquet")
+    spark.read.parquet(f"{sf001}/risk_models.parquet").write.parquet(f"{data}/risk_models.parquet")
+    from txnrisk.sources.tables import stream_table
+    model = load_model(spark.read.parquet(f"{data}/risk_models.parquet"))
+    out = f"{scratch}/out"
+    first = scoring_stream.score_stream(stream_table(spark, data, "txn_messages", 1), model, out,
+                                        available_now=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and len([p for p in first.recentProgress if p["numInputRows"]]) < 2:
+        time.sleep(0.2)
+    first.stop()
+    log = []
+    scoring_stream.score_stream(stream_table(spark, data, "txn_messages", 1), model, out, batch_log=log)
+    assert log and all(batch_id >= 2 for batch_id, _, _ in log)
+    decoded = messages.decode_messages(spark.read.parquet(f"{sf001}/txn_messages.parquet"))
+    _same(scoring_stream.read_scored(spark, out), scoring_stream.score_decoded(decoded, model))

@@ -90,7 +90,7 @@ def test_auc_confusion_and_sweep_match_brute_force(spark, sf001):
 def test_auc_ties_count_half(spark):
     rows = [(1, 1, 0.5), (1, 0, 0.5), (1, 1, 0.9), (1, 0, 0.1), (1, 0, 0.9)]
     df = spark.createDataFrame(rows, "model_version bigint, actual int, fraud_probability double")
-    got = evaluation.auc_by_version(df, buckets=2).first()
+    got = evaluation.auc_by_version(df, ranges=2).first()
     # pairs: (0.5 vs 0.5)=0.5, (0.5 vs 0.1)=1, (0.5 vs 0.9)=0, (0.9 vs .5)=1, (0.9 vs .1)=1, (0.9 vs .9)=0.5
     assert got["auc"] == pytest.approx(4.0 / 6.0)
 

@@ -39,7 +39,7 @@ def test_dedup_independent_of_partitioning(spark, sf001):
 
 def test_undersample_exact_target(spark):
     rows = [_row(i, step=i, fraud=1) for i in range(1, 4)] + [_row(i, step=i) for i in range(10, 20)]
-    out = sampling.undersample_majority(_rows(spark, rows), buckets=4)
+    out = sampling.undersample_majority(_rows(spark, rows), ranges=4)
     negatives = sorted(r["line_no"] for r in out.where("isFraud = 0").collect())
     by_hash = sorted(range(10, 20), key=lambda k: hashlib.md5(f"42:{k}".encode()).hexdigest())
     assert out.where("isFraud = 1").count() == 3
@@ -58,7 +58,7 @@ def test_undersample_matches_global_sort_and_ignores_partitioning(spark, sf001):
     want = sorted(r["line_no"] for r in clean.where("isFraud = 0")
                   .orderBy(F.md5(F.concat(F.lit("42:"), F.col("line_no").cast("string")))).limit(target).collect())
     for frame in (clean, clean.repartition(7)):
-        got = sorted(r["line_no"] for r in sampling.undersample_majority(frame, buckets=16)
+        got = sorted(r["line_no"] for r in sampling.undersample_majority(frame, ranges=16)
                      .where("isFraud = 0").collect())
         assert got == want
 

@@ -22,14 +22,5 @@ def salted_md5(key: Column, salt: str) -> Column:
     return F.md5(F.concat(F.lit(salt), key.cast("string")))
 
 
-def hash_prefix_value(hex_digest: Column, digits: int = 15) -> Column:
-    """The leading hex digits of a digest as a non-negative long.
-
-    Its order agrees with the order of the digest strings, so it can be used to
-    range-bucket rows that are ordered by the digest.
-    """
-    return F.conv(F.substring(hex_digest, 1, digits), 16, 10).cast("long")
-
-
 def is_training_row(key: Column) -> Column:
     return salted_md5(key, SPLIT_SALT) < F.lit(TRAIN_CUTOFF)

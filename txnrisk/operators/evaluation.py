@@ -40,7 +40,7 @@ def confusion(scored: DataFrame) -> DataFrame:
         "stack(4, 0, 0.0D, c00, 0, 1.0D, c01, 1, 0.0D, c10, 1, 1.0D, c11) as (actual, predicted, rows)"))
 
 
-def auc_by_version(scored: DataFrame, buckets: int = 64) -> DataFrame:
+def auc_by_version(scored: DataFrame, ranges: int | None = None) -> DataFrame:
     """Exact ROC AUC per model: the share of (fraud, non-fraud) pairs ranked right, ties half.
 
     Rows are first counted per distinct probability; running negative counts
@@ -49,8 +49,7 @@ def auc_by_version(scored: DataFrame, buckets: int = 64) -> DataFrame:
     """
     counts = scored.groupBy("model_version", "fraud_probability").agg(
         F.count_if(F.col("actual") == 1).alias("pos"), F.count_if(F.col("actual") == 0).alias("neg"))
-    running = totals_before(counts, ["model_version"], ["fraud_probability"], {"neg": F.col("neg")},
-                            F.col("fraud_probability"), buckets=buckets)
+    running = totals_before(counts, ["model_version"], ["fraud_probability"], {"neg": F.col("neg")}, ranges)
     # Twice the number of correctly ranked pairs, as an exact decimal.
     pairs2 = F.col("pos").cast("decimal(38,0)") * (F.col("neg_before") * 2 + F.col("neg")).cast("decimal(38,0)")
     agg = running.groupBy("model_version").agg(
@@ -87,10 +86,10 @@ def threshold_sweep(scored: DataFrame, thresholds: list[float] = THRESHOLDS) ->
                        F.try_divide(F.col("true_positives").cast("double"), F.col("_fraud")).alias("recall"))
 
 
-def compare_versions(scored: DataFrame, buckets: int = 64) -> DataFrame:
+def compare_versions(scored: DataFrame, ranges: int | None = None) -> DataFrame:
     """Flagged count, precision, recall and AUC for every version."""
     pr = precision_recall(scored)
-    auc = auc_by_version(scored, buckets).select("model_version", "auc")
+    auc = auc_by_version(scored, ranges).select("model_version", "auc")
     # Both sides have one row per model version.
     return pr.join(F.broadcast(auc), "model_version", "left").select(
         "model_version", "flagged", "true_positives", "precision", "recall", "auc")

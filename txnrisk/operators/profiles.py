@@ -23,7 +23,7 @@ def fraud_rate_by_type(raw: DataFrame) -> DataFrame:
     return agg.withColumn("fraud_rate", F.col("fraud_rows") / F.col("rows"))
 
 
-def amount_stats_by_type(raw: DataFrame, buckets: int = 64) -> DataFrame:
+def amount_stats_by_type(raw: DataFrame, ranges: int | None = None) -> DataFrame:
     """Count, min, max, mean and exact lower median of amounts per type.
 
     The median is the smallest amount with at least half the type's amounts
@@ -41,7 +41,7 @@ def amount_stats_by_type(raw: DataFrame, buckets: int = 64) -> DataFrame:
         F.avg(F.when(_present("amount"), F.col("amount"))).alias("mean_amount"))
 
     values = typed.where(_present("amount")).groupBy("type", "amount").agg(F.count(F.lit(1)).alias("n"))
-    running = totals_before(values, ["type"], ["amount"], {"n": F.col("n")}, F.col("amount"), buckets=buckets)
+    running = totals_before(values, ["type"], ["amount"], {"n": F.col("n")}, ranges)
     totals = stats.select("type", "amount_rows")
     medians = (running.join(totals, "type")
                .where((F.col("n_before") + F.col("n")) * 2 >= F.col("amount_rows"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.hashing import UNDERSAMPLE_SALT, hash_prefix_value, is_training_row, salted_md5
+from txnrisk.functions.hashing import UNDERSAMPLE_SALT, is_training_row, salted_md5
 from txnrisk.operators.cleaning import majority_target
 from txnrisk.operators.ordered import totals_before
 
@@ -31,13 +31,14 @@ def balance_target(clean: DataFrame, label: str = "isFraud", majority_num: int =
 
 def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "isFraud",
                          majority_num: int = 60, minority_den: int = 40, salt: str = UNDERSAMPLE_SALT,
-                         buckets: int = 64, materialize: bool = True) -> DataFrame:
+                         ranges: int | None = None, materialize: bool = True) -> DataFrame:
     """Keep every positive and exactly the target number of negatives.
 
     The kept negatives are those with the smallest md5 of salt + key.  The
     selection is exact without a global sort: negatives are cut into hash
     ranges of similar size, and each range learns how many negatives precede
-    it, so a row is kept when fewer than ``target`` negatives hash below it.
+    it, so a row is kept when fewer than ``target`` negatives hash below it
+    (``ranges`` sets the number of ranges).
     Raises ``NotEnoughRowsError`` when the negatives run short.  Needs a
     checkpoint folder (``spark.checkpoint.dir``); pass ``materialize=False``
     when ``clean`` is already materialized.
@@ -54,8 +55,7 @@ def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "i
     target = int(row["majority_target"])
     positives = clean.where(F.col(label) == 1)
     negatives = clean.where(F.col(label) == 0).withColumn("_h", salted_md5(F.col(key), salt))
-    ranked = totals_before(negatives, [], ["_h", key], {"n": F.lit(1)}, hash_prefix_value(F.col("_h")),
-                           buckets=buckets)
+    ranked = totals_before(negatives, [], ["_h", key], {"n": F.lit(1)}, ranges)
     kept = ranked.where(F.col("n_before") < F.lit(target)).drop("_h", "n_before")
     return positives.unionByName(kept)
 

@@ -87,14 +87,16 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.with_split(prepared_rows(spark, data_dir)).select("line_no", "isFraud", "split")
 
 
-def profile(raw: DataFrame) -> dict:
-    """Shape, class counts and null counts of a labelled table (two scans)."""
+def profile(raw: DataFrame, label: str = "isFraud") -> dict:
+    """Shape, class counts and null counts of a labelled table, in one scan."""
+    y = F.col(label)
     counts = raw.agg(F.count(F.lit(1)).alias("_rows"), F.count_if(cleaning.complete_rows(raw)).alias("_complete"),
+                     F.count_if(y == 0).alias("_class0"), F.count_if(y == 1).alias("_class1"),
+                     F.count_if(y.isNotNull() & ~y.isin(0, 1)).alias("_class_other"),
                      *[F.count_if(cleaning.missing(raw, c)).alias(c) for c in raw.columns]).first()
-    classes = {r["isFraud"]: r["rows"] for r in cleaning.class_distribution(raw).collect()}
     return {"rows": counts["_rows"], "columns": len(raw.columns), "column_names": list(raw.columns),
-            "class_counts": classes, "null_counts": {c: counts[c] for c in raw.columns},
-            "after_nulls": counts["_complete"]}
+            "class_counts": {0: counts["_class0"], 1: counts["_class1"], "other": counts["_class_other"]},
+            "null_counts": {c: counts[c] for c in raw.columns}, "after_nulls": counts["_complete"]}
 
 
 def prepare_training_set(spark: SparkSession, data_dir: str, output: str | None = None,

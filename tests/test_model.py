@@ -167,3 +167,17 @@ def test_drift_by_step_matches_pandas(spark, sf001):
     assert (joined["n"] == joined["rows"]).all()
     assert np.allclose(joined["mean"], joined["mean_probability"], rtol=1e-12)
     assert (joined["n_flagged"].astype(int) == joined["flagged"].astype(int)).all()
+
+
+def test_spark_model_scores_match_exported_parameters(spark, sf001, scratch):
+    training.train_risk_model(spark, sf001, output=scratch)
+    fitted = model_ops.load_spark_model(scratch)
+    exported = model_ops.load_saved_model(spark, scratch)
+    rows = spark.read.parquet(f"{sf001}/txn_raw.parquet").where("step IS NOT NULL").limit(2000)
+    from txnrisk.functions.features import score, scorable
+    ours = score(scorable(rows), exported).select("line_no", F.col("fraud_probability").alias("p"))
+    theirs = model_ops.score_with_spark_model(scorable(rows), fitted, exported.type_labels).select(
+        "line_no", F.col("fraud_probability").alias("q"), "prediction")
+    both = ours.join(theirs, "line_no").toPandas()
+    assert len(both) > 0
+    assert np.allclose(both["p"], both["q"], rtol=1e-9, atol=1e-12)

@@ -105,3 +105,28 @@ def test_duplicate_deliveries_match_grouping(spark, sf001):
     assert set(got["transaction_id"]) == set(counts[counts >= 2].index)
     assert (got["deliveries"] >= 2).all() and (got["distinct_values"] >= 1).all()
     assert np.all(got["last_record_id"] > got["first_record_id"])
+
+
+def test_refresh_writes_every_report_from_one_snapshot(spark, sf001, scratch):
+    scored = spark.read.parquet(f"{sf001}/txn_scored.parquet")
+    written = reporting.refresh_reports(scored, scratch)
+    assert set(written) >= {"dashboard_kpis", "type_distribution", "fraud_by_type", "top_fraud_alerts"}
+    kpis = spark.read.parquet(written["dashboard_kpis"]).first()
+    assert kpis["total_transactions"] == 5000
+    by_type = spark.read.parquet(written["fraud_by_type"]).agg(F.sum("count")).first()[0]
+    flagged_with_type = spark.read.parquet(written["raw_preview"]).count()
+    assert by_type <= kpis["fraud_detected"] and flagged_with_type == 100
+
+
+def test_csv_files_read_with_declared_schema(spark, scratch):
+    # Made-up CSV file with null spellings, an extra column and a missing one.
+    from txnrisk.schemas import RAW_SCHEMA
+    from txnrisk.sources.csv_files import read_transactions_csv
+    path = f"{scratch}/upload.csv"
+    with open(path, "w") as fh:
+        fh.write("step,type,amount,nameOrig,channel\n")
+        fh.write("1, PAYMENT ,12.5,C1,app\n2,NA,NULL,C2,web\n3,TRANSFER,abc,C3,app\n")
+    rows = read_transactions_csv(spark, path, RAW_SCHEMA).orderBy("step").collect()
+    assert [r["type"] for r in rows] == [" PAYMENT ", None, "TRANSFER"]
+    assert [r["amount"] for r in rows] == [12.5, None, None]
+    assert all(r["isFraud"] is None for r in rows) and "channel" not in rows[0].asDict()

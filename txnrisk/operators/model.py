@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.features import RiskModel, feature_array, feature_names
+from txnrisk.functions.features import RiskModel, feature_array, feature_expr, feature_names
 from txnrisk.schemas import MODEL_SCHEMA
 
 #: Hyperparameters of the production model.
@@ -125,8 +125,6 @@ def objective(df: DataFrame, model: RiskModel, label_col: str = "isFraud") -> fl
     elastic-net penalty on coefficients scaled by each feature's sample
     standard deviation.
     """
-    from txnrisk.functions.features import feature_expr
-
     z = model.margin()
     y = F.col(label_col).cast("double")
     # log(1 + exp(-|z|)) + max(z, 0) - y z, written to avoid overflow.
@@ -141,3 +139,25 @@ def objective(df: DataFrame, model: RiskModel, label_col: str = "isFraud") -> fl
         l2 += (c * s) ** 2
     a = model.elastic_net_param
     return float(row["loss"]) + model.reg_param * (a * l1 + (1 - a) / 2 * l2)
+
+
+def load_saved_model(spark: SparkSession, folder: str) -> RiskModel:
+    """The model a training run saved under ``folder`` (its model-table row)."""
+    return load_model(spark.read.parquet(f"{folder}/risk_models"))
+
+
+def score_with_spark_model(df: DataFrame, fitted: LogisticRegressionModel, labels: list[str]) -> DataFrame:
+    """Score with a fitted Spark ML model: prediction and probability of fraud.
+
+    The class-1 probability is element 1 of the model's probability vector,
+    taken with ``vector_to_array`` inside the JVM (no Python function).
+    """
+    with_features = df.withColumn("features", array_to_vector(feature_array(labels)))
+    out = fitted.transform(with_features)
+    return out.withColumn("fraud_probability", vector_to_array("probability")[1]).drop(
+        "features", "rawPrediction", "probability")
+
+
+def load_spark_model(folder: str) -> LogisticRegressionModel:
+    """The Spark ML model a training run saved under ``folder``."""
+    return LogisticRegressionModel.load(f"{folder}/spark_model")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import cleaning, sampling
 from txnrisk.schemas import RAW_COLUMNS, RAW_SCHEMA
 from txnrisk.session import run_folder
+from txnrisk.sources.csv_files import CSV_OPTIONS, write_csv
 from txnrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -24,8 +25,6 @@ log = logging.getLogger(__name__)
 TRAINING_COLUMNS = [c for c in RAW_COLUMNS if c != "isFraud"] + ["isFraud"]
 TRAINING_SCHEMA = ", ".join(f"`{c}` {RAW_SCHEMA[c].dataType.simpleString()}" for c in TRAINING_COLUMNS)
 
-#: CSV settings that keep text cells exactly as they are.
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +117,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str, output: str | None
         log.info("rows removed as duplicates: %d", facts["after_nulls"] - clean.count())
     prepared = sampling.undersample_majority(clean, materialize=False).select(*TRAINING_COLUMNS)
     target = output or run_folder(spark, "prepare_training_set")
-    prepared.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+    write_csv(prepared, target)
     return read_training_table(spark, target)
 
 

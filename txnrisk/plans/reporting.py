@@ -108,6 +108,35 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return reports.approx_probability_quantiles(scored_table(spark, data_dir))
 
 
+def refresh_reports(scored: DataFrame, output: str, as_of: Column | None = None) -> dict[str, str]:
+    """Recompute every dashboard report from one snapshot of the scored table.
+
+    The working set is taken once and persisted, all reports are computed
+    from that same snapshot (so they agree with each other), and each is
+    written to ``<output>/<report>``.  Call it on demand or from a streaming
+    ``foreachBatch`` after each append.  Returns report name -> folder.
+    """
+    snapshot = reports.working_set(scored).persist()
+    try:
+        kpis = reports.dashboard_kpis(snapshot)
+        built = {
+            "dashboard_kpis": kpis,
+            "format_kpi_text": reports.format_kpi_text(kpis, as_of),
+            "type_distribution": reports.type_distribution(snapshot),
+            "fraud_by_type": reports.fraud_by_type(snapshot),
+            "top_fraud_alerts": reports.top_fraud_alerts(snapshot),
+            "probability_series": reports.probability_series(snapshot),
+            "raw_preview": reports.raw_preview(snapshot),
+        }
+        written = {}
+        for name, df in built.items():
+            df.write.mode("overwrite").parquet(f"{output}/{name}")
+            written[name] = f"{output}/{name}"
+        return written
+    finally:
+        snapshot.unpersist()
+
+
 WORKING_SET_SQL = "SELECT * FROM txn_scored ORDER BY transaction_id DESC LIMIT 5000"
 
 _DISTINCT_SCORED = "(SELECT DISTINCT * FROM txn_scored)"

@@ -1,6 +1,7 @@
 """Message decoding and CSV upload parsing, checked against plain-Python parsers."""
 
 import json
+import math
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,6 +25,8 @@ def _check_decode(spark, records):
         assert g["reject_reason"] == reason, (value, g)
         if reason is None:
             assert _decoded_fields(g) == fields, (value, g)
+            signs = [math.copysign(1.0, x) for x in _decoded_fields(g)[2:7]]
+            assert signs == [math.copysign(1.0, x) for x in fields[2:7]], (value, g)
         else:
             assert all(g[c] is None for c in ("step", "amount", "transaction_id"))
 
@@ -54,7 +57,8 @@ def test_odd_payloads(spark):
         b'{"step": 1, "amount": -Infinity, "oldbalanceOrg": 1, "newbalanceOrig": 1, "oldbalanceDest": 1,'
         b' "newbalanceDest": 1, "timestamp": 5, "transaction_id": "a"}',
         msg()[:40], b"[1, 2]", b'"text"', b"null", b"", None, b'{"step": 1\xff\xfe}', b"   ",
-        msg(amount=1e300), msg(amount=12345678901234567890.5), msg(step=-4),
+        msg(amount=1e300), msg(amount=12345678901234567890.5), msg(step=-4), msg(amount=-0.0),
+        msg(newbalanceDest=0.0), msg(oldbalanceOrg=-0),
     ]
     _check_decode(spark, list(enumerate(payloads)))
 

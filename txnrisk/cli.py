@@ -9,6 +9,7 @@ result is written there as Parquet.  ``--list`` prints the job names.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from txnrisk.plans import evaluation, messages, preparation, profiling, reporting, training, uploads
@@ -58,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data:
         parser.error(f"unknown job {args.job!r} or missing data folder")
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(f"txnrisk-{args.job}", master=args.master)
     result = JOBS[args.job](spark, args.data)
     if args.output:

@@ -48,6 +48,19 @@ def _is_number(kind: Column) -> Column:
     return _is_integer(kind) | kind.startswith("DECIMAL") | kind.isin("FLOAT", "DOUBLE")
 
 
+def _money_value(field: Column, kind: Column, text: Column, name: str) -> Column:
+    """A money field as a double.
+
+    Decimal-looking numbers are kept as exact decimals by the parser, which
+    loses the sign of a negative zero; for a zero the field's own number text
+    is read back so that -0.0 stays -0.0.
+    """
+    value = F.try_variant_get(field, "$", "double")
+    zero_decimal = kind.startswith("DECIMAL") & (value == F.lit(0.0))
+    raw = F.get_json_object(text, f"$.{name}").try_cast("double")
+    return F.when(zero_decimal, F.coalesce(raw, value)).otherwise(value)
+
+
 def parse_payload(value: Column) -> Column:
     """The payload as text parsed into a struct of variants (with a corrupt-record field)."""
     return F.from_json(value.cast("string"), _PARSE_SCHEMA, _PARSE_OPTIONS)
@@ -80,7 +93,8 @@ def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str
     bad_type = ~step_int | ~_is_integer(kinds["timestamp"]) | (kinds["transaction_id"] != F.lit("STRING"))
     for c in MONEY_COLUMNS:
         bad_type = bad_type | ~_is_number(kinds[c])
-    money = {c: F.try_variant_get(F.col(f"_msg.{c}"), "$", "double") for c in MONEY_COLUMNS}
+    money = {c: _money_value(F.col(f"_msg.{c}"), kinds[c], F.col("_value").cast("string"), c)
+             for c in MONEY_COLUMNS}
     not_finite = F.lit(False)
     for c in MONEY_COLUMNS:
         not_finite = not_finite | F.isnan(money[c]) | (F.abs(money[c]) == F.lit(float("inf")))

@@ -48,15 +48,20 @@ def _is_number(kind: Column) -> Column:
     return _is_integer(kind) | kind.startswith("DECIMAL") | kind.isin("FLOAT", "DOUBLE")
 
 
-def _money_value(field: Column, kind: Column, text: Column, name: str) -> Column:
+def _may_hold_negative_zero(text: Column) -> Column:
+    """Whether a payload has a '-0' number after a colon (cheap substring tests)."""
+    return (F.instr(text, ": -0") > 0) | (F.instr(text, ":-0") > 0)
+
+
+def _money_value(field: Column, kind: Column, text: Column, negative_zero: Column, name: str) -> Column:
     """A money field as a double.
 
     Decimal-looking numbers are kept as exact decimals by the parser, which
-    loses the sign of a negative zero; for a zero the field's own number text
-    is read back so that -0.0 stays -0.0.
+    loses the sign of a negative zero; for a zero in a payload that may hold
+    one, the field's own number text is read back so that -0.0 stays -0.0.
     """
     value = F.try_variant_get(field, "$", "double")
-    zero_decimal = kind.startswith("DECIMAL") & (value == F.lit(0.0))
+    zero_decimal = negative_zero & kind.startswith("DECIMAL") & (value == F.lit(0.0))
     raw = F.get_json_object(text, f"$.{name}").try_cast("double")
     return F.when(zero_decimal, F.coalesce(raw, value)).otherwise(value)
 
@@ -79,8 +84,12 @@ def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str
     if keep is None:
         keep = [c for c in ("record_id",) if c in records.columns]
     staged = records.select(*keep, F.col(value_col).alias("_value"))
-    staged = with_computed(staged, "_msg", F.when(F.is_valid_utf8(F.col("_value").cast("string")),
-                                                  parse_payload(F.col("_value"))))
+    text = F.col("_value").cast("string")
+    staged = with_computed(staged, "_parsed", F.struct(
+        F.when(F.is_valid_utf8(text), parse_payload(F.col("_value"))).alias("msg"),
+        _may_hold_negative_zero(text).alias("negative_zero")))
+    staged = staged.select(*keep, "_value", F.col("_parsed.msg").alias("_msg"),
+                           F.col("_parsed.negative_zero").alias("_negative_zero"))
     kinds = field_kinds()
 
     empty = F.col("_value").isNull() | (F.length(F.col("_value")) == 0)
@@ -93,7 +102,8 @@ def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str
     bad_type = ~step_int | ~_is_integer(kinds["timestamp"]) | (kinds["transaction_id"] != F.lit("STRING"))
     for c in MONEY_COLUMNS:
         bad_type = bad_type | ~_is_number(kinds[c])
-    money = {c: _money_value(F.col(f"_msg.{c}"), kinds[c], F.col("_value").cast("string"), c)
+    money = {c: _money_value(F.col(f"_msg.{c}"), kinds[c], F.col("_value").cast("string"),
+                             F.col("_negative_zero"), c)
              for c in MONEY_COLUMNS}
     not_finite = F.lit(False)
     for c in MONEY_COLUMNS:

@@ -24,7 +24,7 @@ from txnrisk.session import run_folder
 from txnrisk.sources import messages
 from txnrisk.sources.sinks import latest_batch, read_batches, resolve_latest, write_batch
 from txnrisk.sources.tables import read_table, stream_table
-from txnrisk.streaming.runner import run_stream
+from txnrisk.streaming.runner import await_streams, run_stream
 
 #: How far behind the newest send time a first delivery may still arrive and
 #: be counted; older state is dropped.  Messages in the topic arrive at most
@@ -81,9 +81,9 @@ def _first_deliveries(decoded: DataFrame, lateness: str = SEND_TIME_LATENESS) ->
 def stream_running_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Running totals: records, valid and rejected records, transactions, flagged count and volume.
 
-    Two stateful queries share the source: one counts records, the other
-    deduplicates transactions and totals their scores.  Each writes a
-    one-row snapshot per batch; the newest snapshots form the result.
+    Two stateful queries read the source side by side: one counts records,
+    the other deduplicates transactions and totals their scores.  Each writes
+    a one-row snapshot per batch; the newest snapshots form the result.
     """
     target = output or run_folder(spark, "stream_running_kpis")
     model = load_model(read_table(spark, data_dir, "risk_models"))
@@ -91,14 +91,16 @@ def stream_running_kpis(spark: SparkSession, data_dir: str, output: str | None =
     valid = F.col("reject_reason").isNull()
     record_counts = decoded.agg(F.count(F.lit(1)).alias("records"), F.count_if(valid).alias("valid_records"),
                                 F.count_if(~valid).alias("rejected_records"))
-    run_stream(record_counts, f"{target}/records_checkpoint", _batches_to(f"{target}/records"),
-               output_mode="complete")
+    counting = run_stream(record_counts, f"{target}/records_checkpoint", _batches_to(f"{target}/records"),
+                          output_mode="complete", wait=False)
 
     flagged = F.col("prediction") == 1.0
     totals = score(_first_deliveries(_decoded_stream(spark, data_dir)), model).agg(
         F.count(F.lit(1)).alias("transactions"), F.count_if(flagged).alias("flagged"),
         exact_sum(F.when(flagged, F.col("amount"))).alias("flagged_sum"))
-    run_stream(totals, f"{target}/totals_checkpoint", _batches_to(f"{target}/totals"), output_mode="complete")
+    totalling = run_stream(totals, f"{target}/totals_checkpoint", _batches_to(f"{target}/totals"),
+                           output_mode="complete", wait=False)
+    await_streams([counting, totalling])
 
     counts = latest_batch(read_batches(spark, f"{target}/records")).drop("batch_id")
     sums = latest_batch(read_batches(spark, f"{target}/totals")).drop("batch_id")

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from txnrisk.plans import preparation, profiling, reporting
+from txnrisk.plans import preparation, profiling, reporting, training
 
 CASES = [
     (preparation.table_shape, preparation.TABLE_SHAPE_SQL),
@@ -16,6 +16,7 @@ CASES = [
     (preparation.undersample_majority, preparation.UNDERSAMPLE_MAJORITY_SQL),
     (preparation.train_test_split, preparation.TRAIN_TEST_SPLIT_SQL),
     (preparation.prepared_rows, preparation.PREPARED_ROWS_SQL),
+    (training.index_type_categories, training.INDEX_TYPE_CATEGORIES_SQL),
     (profiling.fraud_rate_by_type, profiling.FRAUD_RATE_BY_TYPE_SQL),
     (profiling.balance_error_features, profiling.BALANCE_ERROR_FEATURES_SQL),
     (profiling.balance_error_profile, profiling.BALANCE_ERROR_PROFILE_SQL),

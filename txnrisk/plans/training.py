@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.features import score, scorable
 from txnrisk.operators import model as model_ops
 from txnrisk.operators import sampling
-from txnrisk.plans.preparation import prepared_rows
+from txnrisk.plans.preparation import PREPARED_ROWS_SQL, prepared_rows
 from txnrisk.session import run_folder
 from txnrisk.sources.tables import read_table
 
@@ -107,3 +107,14 @@ def holdout_prediction_preview(spark: SparkSession, data_dir: str, model_version
     """Ten held-out rows (smallest line_no) with label, prediction and probability."""
     model = model_ops.load_model(model_table(spark, data_dir), model_version)
     return holdout_preview(sampling.held_out_rows(prepared_rows(spark, data_dir)), model)
+
+
+# Reference SQL (DuckDB) over the table views, used as a test of the job above.
+
+INDEX_TYPE_CATEGORIES_SQL = f"""
+SELECT type, count(*) AS type_count,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, type) - 1 AS INTEGER) AS type_index
+FROM ({PREPARED_ROWS_SQL}) p
+WHERE md5('split:42:' || CAST(line_no AS VARCHAR)) < 'cccccccd' AND type IS NOT NULL
+GROUP BY type
+"""

@@ -55,7 +55,8 @@ def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "i
     target = int(row["majority_target"])
     positives = clean.where(F.col(label) == 1)
     negatives = clean.where(F.col(label) == 0).withColumn("_h", salted_md5(F.col(key), salt))
-    ranked = totals_before(negatives, [], ["_h", key], {"n": F.lit(1)}, ranges)
+    ranked = totals_before(negatives, [], ["_h", key], {"n": F.lit(1)}, ranges,
+                           rows=None if ranges else int(row["available"]))
     kept = ranked.where(F.col("n_before") < F.lit(target)).drop("_h", "n_before")
     return positives.unionByName(kept)
 

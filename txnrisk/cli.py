@@ -1,6 +1,7 @@
 """Command line: run one named job over a data folder.
 
-    spark-submit -m txnrisk <job> <data_folder> [--output FOLDER] [--show N]
+    python -m txnrisk <job> <data_folder> [--output FOLDER] [--show N]
+    spark-submit --py-files txnrisk.zip txnrisk/cli.py <job> <data_folder> ...
 
 Without ``--output`` the result is printed (``--show`` rows); with it the
 result is written there as Parquet.  ``--list`` prints the job names.

@@ -96,7 +96,7 @@ def publish_transaction_messages(spark: SparkSession, data_dir: str, sent_at: Co
     encoded = messages.encode_messages(raw.select("line_no", *PUBLISHED_FIELDS), PUBLISHED_FIELDS, sent_at)
     out = encoded.select("line_no", "transaction_id", "timestamp", "value")
     target = output or run_folder(spark, "publish_transaction_messages")
-    written = write_messages(out, target, topic_name, kafka_options)
-    return written
+    # Counting rows reads only the files' row counts, not the data.
+    return write_messages(out, target, topic_name, kafka_options, expected=raw.count())
 
 

@@ -25,6 +25,11 @@ def test_empty_input_gives_zeros(spark):
     assert reports.fraud_by_type(empty).count() == 0
 
 
+def test_has_rows(spark):
+    assert not reports.has_rows(_scored(spark, []))
+    assert reports.has_rows(_scored(spark, [("a", 0, 1, "T", 1.0, 0.0, 0.1)]))
+
+
 def test_no_flagged_rows(spark):
     rows = [(f"id{i}", 0, 1, "PAYMENT", 10.0, 0.0, 0.1) for i in range(5)]
     k = reports.dashboard_kpis(_scored(spark, rows)).first()

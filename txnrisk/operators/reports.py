@@ -24,6 +24,11 @@ def flagged() -> Column:
     return F.col("prediction") == F.lit(1.0)
 
 
+def has_rows(df: DataFrame) -> bool:
+    """Whether a report input has any row (reads at most one row)."""
+    return not df.isEmpty()
+
+
 def working_set(scored: DataFrame, size: int = WORKING_SET_SIZE) -> DataFrame:
     """The ``size`` rows with the greatest transaction_id, repeats kept."""
     return scored.select(*SCORED_COLUMNS).orderBy(F.col("transaction_id").desc()).limit(size)

@@ -61,13 +61,24 @@ def assemble_feature_vectors(df: DataFrame, labels: list[str], keep: list[str] =
     return df.select(*keep, feature_array(labels).alias("features"))
 
 
+#: Rows per partition of the optimizer's input; each iteration runs one task per partition.
+ROWS_PER_FIT_PARTITION = 1_000_000
+
+
 def fit_logistic(train: DataFrame, labels: list[str], label_col: str = "isFraud", max_iter: int = MAX_ITER,
                  reg_param: float = REG_PARAM, elastic_net_param: float = ELASTIC_NET_PARAM,
                  tol: float = 1e-6, threshold: float = THRESHOLD, version: int = 1,
-                 trained_at: dt.datetime | None = None):
-    """Fit the model on ``train`` and return (Spark ML model, exported ``RiskModel``)."""
+                 trained_at: dt.datetime | None = None, rows: int | None = None):
+    """Fit the model on ``train`` and return (Spark ML model, exported ``RiskModel``).
+
+    With ``rows`` (the number of training rows) the input is coalesced to
+    about ``ROWS_PER_FIT_PARTITION`` rows per partition, without a shuffle,
+    so small training sets do not pay for many near-empty tasks per iteration.
+    """
     data = train.select(array_to_vector(feature_array(labels)).alias("features"),
                         F.col(label_col).cast("double").alias("label"))
+    if rows is not None:
+        data = data.coalesce(max(1, -(-rows // ROWS_PER_FIT_PARTITION)))
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
                             elasticNetParam=elastic_net_param, standardization=True, fitIntercept=True,
                             tol=tol, threshold=threshold, family="binomial")

@@ -54,7 +54,8 @@ def fit_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train = training_split(spark, data_dir).cache()
     try:
         labels = model_ops.type_labels(train)
-        _, exported = model_ops.fit_logistic(train, labels, max_iter=CONVERGED_MAX_ITER, tol=CONVERGED_TOL)
+        _, exported = model_ops.fit_logistic(train, labels, max_iter=CONVERGED_MAX_ITER, tol=CONVERGED_TOL,
+                                             rows=train.count())
     finally:
         train.unpersist()
     return model_ops.coefficient_table(spark, exported)
@@ -72,7 +73,7 @@ def train_risk_model(spark: SparkSession, data_dir: str, output: str | None = No
     try:
         train = sampling.training_rows(prepared)
         labels = model_ops.type_labels(train)
-        fitted, exported = model_ops.fit_logistic(train, labels)
+        fitted, exported = model_ops.fit_logistic(train, labels, rows=train.count())
         preview = holdout_preview(sampling.held_out_rows(prepared), exported)
         for row in preview.collect():
             log.info("held out: %s", row.asDict())

@@ -39,7 +39,7 @@ def test_dedup_independent_of_partitioning(spark, sf001):
 
 def test_undersample_exact_target(spark):
     rows = [_row(i, step=i, fraud=1) for i in range(1, 4)] + [_row(i, step=i) for i in range(10, 20)]
-    out = sampling.undersample_majority(_rows(spark, rows), ranges=4)
+    out = sampling.undersample_majority(_rows(spark, rows))
     negatives = sorted(r["line_no"] for r in out.where("isFraud = 0").collect())
     by_hash = sorted(range(10, 20), key=lambda k: hashlib.md5(f"42:{k}".encode()).hexdigest())
     assert out.where("isFraud = 1").count() == 3
@@ -58,7 +58,7 @@ def test_undersample_matches_global_sort_and_ignores_partitioning(spark, sf001):
     want = sorted(r["line_no"] for r in clean.where("isFraud = 0")
                   .orderBy(F.md5(F.concat(F.lit("42:"), F.col("line_no").cast("string")))).limit(target).collect())
     for frame in (clean, clean.repartition(7)):
-        got = sorted(r["line_no"] for r in sampling.undersample_majority(frame, ranges=16)
+        got = sorted(r["line_no"] for r in sampling.undersample_majority(frame)
                      .where("isFraud = 0").collect())
         assert got == want
 
@@ -77,3 +77,17 @@ def test_cleaning_audit_law(spark, sf001):
     a = cleaning.cleaning_audit(spark.read.parquet(f"{sf001}/txn_raw.parquet")).first()
     assert a["raw_rows"] >= a["after_nulls"] >= a["after_dedup"] == a["positives"] + a["negatives"]
     assert a["majority_target"] == a["positives"] * 3 // 2
+
+
+def test_smallest_by_hash_descends_levels(spark, monkeypatch):
+    # Force several levels and direct ranking on a small input.
+    monkeypatch.setattr(sampling, "PREFIX_DIGITS", 1)
+    monkeypatch.setattr(sampling, "RANK_DIRECTLY", 3)
+    df = spark.range(0, 3000).withColumnRenamed("id", "k").withColumn(
+        "h", F.md5(F.concat(F.lit("42:"), F.col("k").cast("string"))))
+    want = sorted(range(3000), key=lambda k: hashlib.md5(f"42:{k}".encode()).hexdigest())
+    for n in (0, 1, 7, 188, 1500, 3000):
+        got = sorted(r["k"] for r in sampling.smallest_by_hash(df, "h", "k", n).collect())
+        assert got == sorted(want[:n]), n
+    with pytest.raises(sampling.NotEnoughRowsError):
+        sampling.smallest_by_hash(df, "h", "k", 3001).collect()

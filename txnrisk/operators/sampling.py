@@ -7,12 +7,11 @@ recomputes exactly the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.hashing import UNDERSAMPLE_SALT, is_training_row, salted_md5
 from txnrisk.operators.cleaning import majority_target
-from txnrisk.operators.ordered import totals_before
 
 
 class NotEnoughRowsError(ValueError):
@@ -29,23 +28,85 @@ def balance_target(clean: DataFrame, label: str = "isFraud", majority_num: int =
                          (F.col("available") >= target).alias("enough"))
 
 
+#: Hex digits of the hash examined per level of the selection (65,536 buckets).
+PREFIX_DIGITS = 4
+#: A boundary bucket at most this large is ranked directly.
+RANK_DIRECTLY = 100_000
+
+
+def _digits_for(undecided: int | None) -> int:
+    """Hex digits for the next level: enough that a bucket can be ranked directly."""
+    if undecided is None:
+        return PREFIX_DIGITS
+    digits, buckets = 1, 16
+    while digits < PREFIX_DIGITS and undecided / buckets > RANK_DIRECTLY / 4:
+        digits, buckets = digits + 1, buckets * 16
+    return digits
+
+
+def smallest_by_hash(rows: DataFrame, hash_col: str, key: str, n: int, total: int | None = None) -> DataFrame:
+    """The ``n`` rows with the smallest (hash, key), exactly, without a global sort.
+
+    Hashes are uniform, so counting rows per hash prefix (an aggregation to at
+    most 65,536 small rows) shows which prefixes lie wholly below the cut:
+    those rows are kept as they are.  Only the boundary prefix is examined
+    further, one level of digits at a time, until it is small enough to rank.
+    Each level is one scan of the rows; nothing large is shuffled or reaches
+    the driver.  ``total`` (the number of rows, if known) sizes the first
+    level's prefix.
+    """
+    h = F.col(hash_col)
+    kept = []
+    remaining = n
+    within = F.lit(True)        # rows still undecided: inside the boundary prefix so far
+    prefix = ""
+    undecided = total
+    while remaining > 0:
+        width = min(32, len(prefix) + _digits_for(undecided))
+        part = F.substring(h, 1, width)
+        counts = (rows.where(within).groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+                  .orderBy("_p").collect())
+        below = 0
+        cut = None
+        for r in counts:
+            if below + r["_n"] >= remaining:
+                cut, size = r["_p"], r["_n"]
+                break
+            below += r["_n"]
+        if cut is None:
+            raise NotEnoughRowsError(f"only {below} rows to choose {remaining} from")
+        kept.append(rows.where(within & (part < F.lit(cut))))
+        remaining -= below
+        within = within & (part == F.lit(cut))
+        prefix, undecided = cut, size
+        if remaining == size:
+            kept.append(rows.where(within))
+            break
+        if size <= RANK_DIRECTLY or width >= 32:
+            # A small boundary bucket: rank it whole (at most RANK_DIRECTLY rows).
+            order = Window.partitionBy(F.lit(0)).orderBy(h, F.col(key))
+            boundary = rows.where(within).withColumn("_rank", F.row_number().over(order))
+            kept.append(boundary.where(F.col("_rank") <= remaining).drop("_rank"))
+            break
+    if not kept:
+        return rows.limit(0)
+    out = kept[0]
+    for more in kept[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "isFraud",
                          majority_num: int = 60, minority_den: int = 40, salt: str = UNDERSAMPLE_SALT,
-                         ranges: int | None = None, materialize: bool = True) -> DataFrame:
+                         materialize: bool = True) -> DataFrame:
     """Keep every positive and exactly the target number of negatives.
 
-    The kept negatives are those with the smallest md5 of salt + key.  The
-    selection is exact without a global sort: negatives are cut into hash
-    ranges of similar size, and each range learns how many negatives precede
-    it, so a row is kept when fewer than ``target`` negatives hash below it
-    (``ranges`` sets the number of ranges).
-    Raises ``NotEnoughRowsError`` when the negatives run short.  Needs a
-    checkpoint folder (``spark.checkpoint.dir``); pass ``materialize=False``
-    when ``clean`` is already materialized.
+    The kept negatives are those with the smallest md5 of salt + key, chosen
+    by ``smallest_by_hash`` (hash-prefix counts, no global sort).  Raises
+    ``NotEnoughRowsError`` when the negatives run short.  With
+    ``materialize`` the cleaned rows, which every pass reads, are checkpointed
+    once in the shared checkpoint folder (``spark.checkpoint.dir``).
     """
-    # The cleaned rows feed three passes (counts, hash ranges, selection);
-    # checkpoint them once in the shared folder instead of recomputing the
-    # deduplication for each.
     if materialize:
         clean = clean.checkpoint(eager=True)
     row = balance_target(clean, label, majority_num, minority_den).first()
@@ -55,9 +116,7 @@ def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "i
     target = int(row["majority_target"])
     positives = clean.where(F.col(label) == 1)
     negatives = clean.where(F.col(label) == 0).withColumn("_h", salted_md5(F.col(key), salt))
-    ranked = totals_before(negatives, [], ["_h", key], {"n": F.lit(1)}, ranges,
-                           rows=None if ranges else int(row["available"]))
-    kept = ranked.where(F.col("n_before") < F.lit(target)).drop("_h", "n_before")
+    kept = smallest_by_hash(negatives, "_h", key, target, total=int(row["available"])).drop("_h")
     return positives.unionByName(kept)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.hashing import UNDERSAMPLE_SALT, is_training_row, salted_md5
 from txnrisk.operators.cleaning import majority_target
+from txnrisk.session import reliable_checkpoint
 
 
 class NotEnoughRowsError(ValueError):
@@ -108,7 +109,7 @@ def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "i
     once in the shared checkpoint folder (``spark.checkpoint.dir``).
     """
     if materialize:
-        clean = clean.checkpoint(eager=True)
+        clean = reliable_checkpoint(clean)
     row = balance_target(clean, label, majority_num, minority_den).first()
     if not row["enough"]:
         raise NotEnoughRowsError(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import cleaning, sampling
 from txnrisk.schemas import RAW_COLUMNS, RAW_SCHEMA
-from txnrisk.session import run_folder
+from txnrisk.session import reliable_checkpoint, run_folder
 from txnrisk.sources.csv_files import CSV_OPTIONS, write_csv
 from txnrisk.sources.tables import read_table
 
@@ -109,7 +109,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str, output: str | None
     """
     raw = raw_table(spark, data_dir)
     # The cleaned table feeds the report and all sampling passes: compute it once.
-    clean = cleaning.clean_transactions(raw).checkpoint(eager=True)
+    clean = reliable_checkpoint(cleaning.clean_transactions(raw))
     if report:
         facts = profile(raw)
         log.info("labelled table: %d rows x %d columns %s", facts["rows"], facts["columns"], facts["column_names"])

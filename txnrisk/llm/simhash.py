@@ -179,6 +179,21 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         F.col("key").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4,
+                            radius: int = 4) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``key`` of each near-duplicate group, unchanged.
+
+    One row of a group stays even if its rows repeat or lack a key.  ``docs`` is
+    read twice and must come in the same order each time, as a written table does.
+    """
+    rows = docs.select(F.struct("*").alias("_row"), F.monotonically_increasing_id().alias("_at"))
+    keyed = rows.select(F.struct(F.col("_row").getField(key).alias("key"), "_at").alias("_key"),
+                        F.col("_row").getField(text).alias("_text"))
+    groups = simhash_groups(keyed, "_key", "_text", words, radius)
+    first = groups.where(F.col("_key._at") == F.col("component_id._at")).select("_key._at")
+    return rows.join(first, "_at", "left_semi").select("_row.*")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word SimHash fingerprints differ in at most four bits."""
     return simhash_groups(read_table(spark, data_dir, "documents"))

@@ -140,10 +140,9 @@ NO_WORDS = -1.5
 
 def fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str], penalty: float = 1.0) -> tuple[np.ndarray, float]:
     """Subsequence weights and bias of a linear machine on Nyström features, by Newton steps on the squared hinge loss."""
-    marks = [Subsequences([w]).table(np.ones(1)) for w in landmarks]
-    both, own = Subsequences(words), Subsequences(landmarks)
-    kernel = np.column_stack([both.apply(t) for t in marks])
-    among = np.column_stack([own.apply(t) for t in marks])
+    both = Subsequences([*words, *landmarks])  # one landmark's table (8 MB) is held at a time
+    kernel = np.column_stack([both.apply(Subsequences([w]).table(np.ones(1))) for w in landmarks])
+    kernel, among = kernel[:len(words)], kernel[len(words):]
     values, axes = np.linalg.eigh((among + among.T) / 2)
     good = values > 1e-6 * values.max()
     root = axes[:, good] / np.sqrt(values[good])

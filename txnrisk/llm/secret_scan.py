@@ -100,9 +100,9 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
 
 def trigram_index(texts: DataFrame, trigrams: list[str]) -> DataFrame:
     """Postings (trigram, t1, t2) of texts (t1, t2, text) for the given lower-case trigrams."""
-    low = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(low, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return texts.select("t1", "t2", F.explode(held).alias("trigram"))
+    low = texts.select("t1", "t2", F.lower("text").alias("low"))  # once, not for every trigram
+    held = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in trigrams]))
+    return low.select("t1", "t2", F.explode(held).alias("trigram"))
 
 
 def candidates(index: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.session import reliable_checkpoint
 from txnrisk.sources.tables import read_table
 
 #: Stands for values without a target of their own, and for null.
@@ -102,7 +103,7 @@ def mix_by_origin(docs: DataFrame, share: float = 0.8) -> DataFrame:
     tokens = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
     slim = docs.select(F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
                        topic_by_form(F.col("text")).alias("topic"), tokens.alias("n"))
-    cubes = slim.groupBy("source", "lang", "topic").agg(F.sum("n").alias("n"))
+    cubes = reliable_checkpoint(slim.groupBy("source", "lang", "topic").agg(F.sum("n").alias("n")))
     margins = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_by_form(F.col("text"))}
     return mix_documents(docs, {name: (column, flattened_targets(cubes, F.col(name), F.col("n")))
                                 for name, column in margins.items()}, tokens, share=share)

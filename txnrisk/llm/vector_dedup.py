@@ -196,6 +196,8 @@ class _Shard:
         self.members.append((ids, copies, vectors))
 
     def query(self, ids: np.ndarray, vectors: np.ndarray):
+        if self.graph is None and not self.members:
+            return ids, np.zeros(len(ids), np.int64), ids
         if self.graph is None:
             self.ids, self.copies, own = (np.concatenate(x) for x in zip(*self.members))
             self.graph, self.members = SmallWorld(own), []

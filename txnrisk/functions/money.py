@@ -11,29 +11,29 @@ from pyspark.sql import functions as F
 #: realistic total, and the sum does not depend on the order of rows.
 EXACT_MONEY = "decimal(38,18)"
 _PART = "decimal(37,18)"
-_GRID = 1024.0
+_GRID = 1024
+#: 1/1024 in full.
+_STEP = "0.0009765625"
+#: From here on every double is a whole number; such amounts are summed as doubles.
+LARGE = 2.0 ** 52
 
 
 def exact_decimal(x: Column) -> Column:
-    """A double's exact binary value as a decimal (to 1e-18).
+    """The exact binary value of a double below ``LARGE`` as a decimal (to 1e-18), else null.
 
     A plain cast goes through the shortest decimal text (2.675 becomes 2.675,
-    although the double is 2.67499999...).  Splitting the double into a
-    multiple of 1/1024, whose decimal text is exact, and the remainder, which
-    is exact in double arithmetic and below 1/1024, keeps the true value.
-    NaN and infinities have no decimal value and give null.
+    although the double is 2.67499999...).  A whole number of 1/1024, which has
+    ten exact decimal places, and the rest, which is below 1/1024 and exact in
+    double arithmetic, together keep the true value.
     """
-    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
-    safe = F.when(F.abs(x) < F.lit(2.0 ** 42), x)
-    hi = F.floor(safe * F.lit(_GRID)) / F.lit(_GRID)
-    split = hi.cast(_PART) + (safe - hi).cast(_PART)
-    return (F.when(~finite, F.lit(None).cast(_PART))
-            .when(F.abs(x) < F.lit(2.0 ** 42), split)
-            .otherwise(x.try_cast(_PART)))
+    safe = F.when(F.abs(x) < F.lit(LARGE), x)
+    steps = F.floor(safe * F.lit(float(_GRID)))
+    rest = safe - steps.cast("double") / F.lit(float(_GRID))
+    return (steps.cast("decimal(19,0)") * F.lit(_STEP).cast("decimal(10,10)")).cast(_PART) + rest.cast(_PART)
 
 
 def exact_sum(amount: Column) -> Column:
-    """Sum of doubles computed exactly (as a decimal); null over no rows."""
+    """Exact sum of the doubles below ``LARGE`` (as a decimal); null over no rows."""
     return F.sum(exact_decimal(amount).cast(EXACT_MONEY))
 
 
@@ -42,9 +42,24 @@ def cents(total: Column) -> Column:
     return F.coalesce(F.bround(total, 2).cast("double"), F.lit(0.0))
 
 
+def large_sum(amount: Column) -> Column:
+    """Sum of the finite amounts from ``LARGE`` on, as a double; 0 if there are none."""
+    large = (F.abs(amount) >= F.lit(LARGE)) & (F.abs(amount) < F.lit(float("inf")))
+    return F.coalesce(F.sum(F.when(large, amount)), F.lit(0.0))
+
+
+def exact_cents(amount: Column) -> Column:
+    """Sum of all finite amounts, exact and rounded to cents, half to even; 0 over no rows.
+
+    Amounts from ``LARGE`` on leave no room for cents in a double total and are
+    added apart, so that they can't overflow the decimal sum.
+    """
+    return cents(exact_sum(amount)) + large_sum(amount)
+
+
 def flagged_volume(amount: Column, flagged: Column) -> Column:
-    """Exact sum of ``amount`` over flagged rows rounded to cents, 0 if none."""
-    return cents(exact_sum(F.when(flagged, amount)))
+    """``exact_cents`` of ``amount`` over flagged rows."""
+    return exact_cents(F.when(flagged, amount))
 
 
 def thousands(count: Column) -> Column:

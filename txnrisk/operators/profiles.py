@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import error_balance_dest, error_balance_orig
-from txnrisk.functions.money import cents, exact_sum
+from txnrisk.functions.money import cents, exact_cents, exact_sum, large_sum
 from txnrisk.operators.ordered import totals_before
 from txnrisk.schemas import MONEY_COLUMNS
 
@@ -87,7 +87,7 @@ def top_fraud_payees(clean: DataFrame, k: int = 20) -> DataFrame:
     fraud = F.col("isFraud") == 1
     agg = clean.groupBy("nameDest").agg(
         F.count_if(fraud).alias("fraud_rows"),
-        cents(exact_sum(F.when(fraud, F.col("amount")))).alias("fraud_amount"),
+        exact_cents(F.when(fraud, F.col("amount"))).alias("fraud_amount"),
         F.count(F.lit(1)).alias("all_rows"))
     order = [F.col("fraud_rows").desc(), F.col("fraud_amount").desc(), F.col("nameDest").asc()]
     top = agg.where(F.col("fraud_rows") >= 1).orderBy(*order).limit(k)
@@ -105,10 +105,11 @@ def sender_velocity(clean: DataFrame, k: int = 50) -> DataFrame:
     """
     per_hour = clean.groupBy("nameOrig", "step").agg(
         F.count(F.lit(1)).alias("n"), exact_sum(F.col("amount")).alias("volume"),
+        large_sum(F.col("amount")).alias("large"),
         F.count_if(F.col("isFraud") == 1).alias("fraud"))
     per_sender = per_hour.groupBy("nameOrig").agg(
         F.max("n").alias("peak_hour_transactions"), F.sum("n").alias("transactions"),
-        F.count(F.lit(1)).alias("active_steps"), cents(F.sum("volume")).alias("volume"),
+        F.count(F.lit(1)).alias("active_steps"), (cents(F.sum("volume")) + F.sum("large")).alias("volume"),
         F.sum("fraud").alias("fraud_rows"))
     order = [F.col("peak_hour_transactions").desc(), F.col("transactions").desc(), F.col("nameOrig").asc()]
     top = per_sender.orderBy(*order).limit(k)

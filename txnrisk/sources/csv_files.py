@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 
 from txnrisk.sources.csv_uploads import NULL_TOKENS
 
-#: CSV settings that keep text cells exactly as they are.
+#: CSV settings that keep text cells exactly as they are: line breaks and quotes
+#: inside quoted cells, and empty text, which would otherwise come back as null.
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "mode": "PERMISSIVE"}
+               "mode": "PERMISSIVE", "multiLine": "true", "escape": '"', "nullValue": "\x01null\x01"}
 
 
 def read_transactions_csv(spark: SparkSession, path: str, schema: T.StructType,

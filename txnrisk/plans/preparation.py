@@ -43,7 +43,7 @@ def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and column names of txn_raw before cleaning."""
-    return cleaning.table_shape(raw_table(spark, data_dir))
+    return cleaning.table_shape(read_table(spark, data_dir, "txn_raw"))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

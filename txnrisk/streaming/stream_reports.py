@@ -1,158 +1,111 @@
 """Stateful reports over the transaction topic stream.
 
-All of them count each transaction once, at its first valid delivery:
-redeliveries repeat the same bytes, so the stream keeps a per-transaction
-deduplication state (``dropDuplicates`` on the ID and send time), bounded by a
-watermark on the send time so that state older than the lateness bound is
-dropped.
-
-Aggregates run in ``update`` mode: every micro-batch writes the groups it
-changed under its batch id, and a report is read by taking each group's row
-from the newest batch.  That makes the final result complete even for the
-last windows of a bounded replay, and a retried batch only rewrites itself.
+One stream keeps a row of state per transaction: its first valid delivery (the
+one with the smallest record_id) and the number of deliveries, however far
+apart they arrive.  No watermark drops state or late records, so the state
+grows with the transactions; it belongs in the RocksDB state store, which
+``build_session`` selects.  Rejected records share one more row.
+
+The stream runs in ``update`` mode: every micro-batch writes the rows it changed
+under its batch id, and each transaction's row from the newest batch counts.
+All reports are read from that table, and a retried batch only rewrites itself.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import score
-from txnrisk.functions.money import cents, exact_sum
+from txnrisk.functions.money import exact_cents
 from txnrisk.operators.model import load_model
+from txnrisk.schemas import MESSAGE_COLUMNS
 from txnrisk.session import run_folder
 from txnrisk.sources import messages
-from txnrisk.sources.sinks import latest_batch, read_batches, resolve_latest, write_batch
+from txnrisk.sources.sinks import read_batches, resolve_latest, write_batch
 from txnrisk.sources.tables import read_table, stream_table
-from txnrisk.streaming.runner import await_streams, run_stream
-
-#: How far behind the newest send time a first delivery may still arrive and
-#: be counted; older state is dropped.  Messages in the topic arrive at most
-#: two days late, so three days is a safe bound.
-SEND_TIME_LATENESS = "72 hours"
-
-
-def _decoded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = stream_table(spark, data_dir, "txn_messages")
-    return messages.decode_messages(records, keep=["record_id", "broker_ts"])
+from txnrisk.streaming.runner import run_stream
 
+log = logging.getLogger(__name__)
 
-def _batches_to(folder: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, folder, batch_id)
-    return handle
+#: Seconds from 1970 to either end of what a timestamp (64 bits of microseconds) can hold, less a day.
+MOST_SECONDS = 2 ** 63 // 1_000_000 - 86_400
 
 
-def _timed(valid: DataFrame, lateness: str) -> DataFrame:
-    """Valid records with their send time as the event time, under a watermark."""
-    return valid.withColumn("send_ts", F.timestamp_seconds("timestamp")).withWatermark("send_ts", lateness)
+def deliveries(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Run the stream over txn_messages and return its table.
 
-
-def stream_dedup_transactions(spark: SparkSession, data_dir: str, output: str | None = None,
-                              lateness: str = SEND_TIME_LATENESS) -> DataFrame:
-    """One row per transaction: its first valid record, broker time and delivery count.
-
-    The stream keeps per-transaction state (smallest record and count);
-    changed transactions are written each batch and the newest row per
-    transaction is the result.  A restart resumes from the checkpointed state.
+    One row per transaction: the fields of its first valid delivery, with
+    record_id and broker_ts, and ``deliveries``.  The row with a null
+    transaction_id counts the rejected records.  A restart with the same
+    ``target`` resumes from the checkpointed state.
     """
-    target = output or run_folder(spark, "stream_dedup_transactions")
-    valid = _timed(messages.valid_messages(_decoded_stream(spark, data_dir)), lateness)
-    # Redeliveries repeat the payload, so a transaction has one send time; keying
-    # the state by it lets the watermark drop transactions older than the bound.
-    per_id = valid.groupBy("transaction_id", "send_ts").agg(
-        F.min(F.struct("record_id", "broker_ts")).alias("first"), F.count(F.lit(1)).alias("deliveries"))
-    run_stream(per_id.drop("send_ts"), f"{target}/checkpoint", _batches_to(f"{target}/updates"),
+    decoded = messages.decode_messages(stream_table(spark, data_dir, "txn_messages"), keep=["record_id", "broker_ts"])
+    fields = ["record_id", "broker_ts", *[c for c in MESSAGE_COLUMNS if c != "transaction_id"]]
+    state = decoded.groupBy("transaction_id").agg(F.min(F.struct(*fields)).alias("first"), F.count(F.lit(1)).alias("deliveries"))
+    run_stream(state, f"{target}/checkpoint", lambda batch, batch_id: write_batch(batch, f"{target}/updates", batch_id),
                output_mode="update")
     latest = resolve_latest(read_batches(spark, f"{target}/updates"), ["transaction_id"])
-    return latest.select("transaction_id", F.col("first.record_id").alias("record_id"),
-                         F.col("first.broker_ts").alias("broker_ts"), "deliveries")
+    return latest.select("transaction_id", "first.*", "deliveries")
 
 
-def _first_deliveries(decoded: DataFrame, lateness: str = SEND_TIME_LATENESS) -> DataFrame:
-    """Valid records, one per transaction (the copy seen first).
+def _scored_transactions(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    model = load_model(read_table(spark, data_dir, "risk_models"))
+    return score(deliveries(spark, data_dir, target).where("transaction_id is not null"), model)
 
-    Deduplication state is kept per (transaction, send time) and dropped once
-    the send-time watermark passes, so it stays bounded on an endless topic.
-    """
-    return _timed(messages.valid_messages(decoded), lateness).dropDuplicates(["transaction_id", "send_ts"])
 
+def stream_dedup_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per transaction: its first valid record, broker time and delivery count."""
+    found = deliveries(spark, data_dir, output or run_folder(spark, "stream_dedup_transactions"))
+    return found.where("transaction_id is not null").select("transaction_id", "record_id", "broker_ts", "deliveries")
 
-def stream_running_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Running totals: records, valid and rejected records, transactions, flagged count and volume.
 
-    Two stateful queries read the source side by side: one counts records,
-    the other deduplicates transactions and totals their scores.  Each writes
-    a one-row snapshot per batch; the newest snapshots form the result.
-    """
-    target = output or run_folder(spark, "stream_running_kpis")
+def stream_running_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Running totals: records, valid and rejected records, transactions, flagged count and volume."""
     model = load_model(read_table(spark, data_dir, "risk_models"))
-    decoded = _decoded_stream(spark, data_dir)
-    valid = F.col("reject_reason").isNull()
-    record_counts = decoded.agg(F.count(F.lit(1)).alias("records"), F.count_if(valid).alias("valid_records"),
-                                F.count_if(~valid).alias("rejected_records"))
-    counting = run_stream(record_counts, f"{target}/records_checkpoint", _batches_to(f"{target}/records"),
-                          output_mode="complete", wait=False)
-
-    flagged = F.col("prediction") == 1.0
-    totals = score(_first_deliveries(_decoded_stream(spark, data_dir)), model).agg(
-        F.count(F.lit(1)).alias("transactions"), F.count_if(flagged).alias("flagged"),
-        exact_sum(F.when(flagged, F.col("amount"))).alias("flagged_sum"))
-    totalling = run_stream(totals, f"{target}/totals_checkpoint", _batches_to(f"{target}/totals"),
-                           output_mode="complete", wait=False)
-    await_streams([counting, totalling])
-
-    counts = latest_batch(read_batches(spark, f"{target}/records")).drop("batch_id")
-    sums = latest_batch(read_batches(spark, f"{target}/totals")).drop("batch_id")
-    both = counts.unionByName(sums, allowMissingColumns=True)
-    names = ["records", "valid_records", "rejected_records", "transactions", "flagged"]
-    merged = both.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in names],
-                      F.max("flagged_sum").alias("flagged_sum"))
-    return merged.select(*names, cents(F.col("flagged_sum")).alias("flagged_volume"))
+    found = score(deliveries(spark, data_dir, output or run_folder(spark, "stream_running_kpis")), model)
+    valid = F.col("transaction_id").isNotNull()
+    flagged = valid & (F.col("prediction") == 1.0)
+    records = F.coalesce(F.sum("deliveries"), F.lit(0))
+    rejected = F.coalesce(F.sum(F.when(~valid, F.col("deliveries"))), F.lit(0))
+    return found.agg(records.alias("records"), (records - rejected).alias("valid_records"), rejected.alias("rejected_records"),
+                     F.count_if(valid).alias("transactions"), F.count_if(flagged).alias("flagged"),
+                     exact_cents(F.when(flagged, F.col("amount"))).alias("flagged_volume"))
 
 
 def stream_type_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Transactions and flagged transactions per type (first deliveries), with shares."""
-    target = output or run_folder(spark, "stream_type_mix")
-    model = load_model(read_table(spark, data_dir, "risk_models"))
-    scored = score(_first_deliveries(_decoded_stream(spark, data_dir)), model)
+    scored = _scored_transactions(spark, data_dir, output or run_folder(spark, "stream_type_mix"))
     per_type = scored.where(F.col("type").isNotNull()).groupBy("type").agg(
         F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("prediction") == 1.0).alias("flagged"))
-    run_stream(per_type, f"{target}/checkpoint", _batches_to(f"{target}/updates"), output_mode="update")
-    latest = resolve_latest(read_batches(spark, f"{target}/updates"), ["type"])
     # One row per type: a global window over it is small.
     total = F.sum("transactions").over(Window.partitionBy(F.lit(0)))
-    return latest.select("type", "transactions", "flagged", (F.col("transactions") / total).alias("share"))
+    return per_type.select("type", "transactions", "flagged", (F.col("transactions") / total).alias("share"))
 
 
 def send_hour(ts_seconds: Column) -> Column:
-    """Start of the UTC hour holding an epoch-seconds time, as a timestamp."""
-    return F.timestamp_seconds(F.floor(ts_seconds / 3600) * 3600)
+    """Start of the UTC hour holding an epoch-seconds time, or null if no timestamp can hold it."""
+    shown = F.when(ts_seconds.between(-MOST_SECONDS, MOST_SECONDS), ts_seconds)
+    return F.timestamp_seconds(shown - F.pmod(shown, F.lit(3600)))
 
 
-def stream_hourly_flagged(spark: SparkSession, data_dir: str, output: str | None = None,
-                          lateness: str = SEND_TIME_LATENESS) -> DataFrame:
+def stream_hourly_flagged(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scored and flagged first deliveries per UTC hour of send time.
 
     A transaction whose first delivery reached the broker more than an hour
-    after its window ended is counted only in ``late_dropped``.  The
-    watermark on send time bounds both the deduplication and the window
-    state.
+    after its window ended is counted only in ``late_dropped``.  One whose hour
+    no timestamp can hold has no window; their number is logged.
     """
-    target = output or run_folder(spark, "stream_hourly_flagged")
-    model = load_model(read_table(spark, data_dir, "risk_models"))
-    firsts = score(_first_deliveries(_decoded_stream(spark, data_dir), lateness), model)
-    window_start = send_hour(F.col("timestamp"))
-    late = F.col("broker_ts") > window_start + F.expr("INTERVAL 2 HOURS")
+    scored = _scored_transactions(spark, data_dir, output or run_folder(spark, "stream_hourly_flagged"))
+    timed = scored.withColumn("window_start", send_hour(F.col("timestamp")))
+    outside = timed.where("window_start is null").count()
+    if outside:
+        log.warning("%d transactions have a send time that no timestamp can hold", outside)
+    late = F.col("broker_ts") > F.col("window_start") + F.expr("INTERVAL 2 HOURS")
+    late = F.coalesce(late, F.lit(False))
     flagged = F.col("prediction") == 1.0
-    per_hour = firsts.groupBy(F.window("send_ts", "1 hour")).agg(
-        F.count_if(~late).alias("transactions"),
-        F.count_if(~late & flagged).alias("flagged"),
-        exact_sum(F.when(~late & flagged, F.col("amount"))).alias("flagged_sum"),
-        F.count_if(late).alias("late_dropped"))
-    per_hour = per_hour.select(F.col("window.start").alias("window_start"), "transactions", "flagged",
-                               "flagged_sum", "late_dropped")
-    run_stream(per_hour, f"{target}/checkpoint", _batches_to(f"{target}/updates"), output_mode="update")
-    latest = resolve_latest(read_batches(spark, f"{target}/updates"), ["window_start"])
-    return latest.select("window_start", "transactions", "flagged", cents(F.col("flagged_sum")).alias("flagged_volume"),
-                         "late_dropped")
+    return timed.where("window_start is not null").groupBy("window_start").agg(
+        F.count_if(~late).alias("transactions"), F.count_if(~late & flagged).alias("flagged"),
+        exact_cents(F.when(~late & flagged, F.col("amount"))).alias("flagged_volume"), F.count_if(late).alias("late_dropped"))

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["txn_raw", "txn_csv_lines", "txn_messages", "txn_scored", "risk_models"]
+TABLES = ["txn_raw", "txn_csv_lines", "txn_messages", "txn_scored", "txn_labels", "risk_models"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

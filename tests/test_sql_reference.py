@@ -24,6 +24,7 @@ CASES = [
     (profiling.top_fraud_payees, profiling.TOP_FRAUD_PAYEES_SQL),
     (profiling.sender_velocity, profiling.SENDER_VELOCITY_SQL),
     (profiling.payee_fan_in, profiling.PAYEE_FAN_IN_SQL),
+    (profiling.velocity_features, profiling.VELOCITY_FEATURES_SQL),
     (reporting.working_set, reporting.WORKING_SET_SQL),
     (reporting.dashboard_kpis, reporting.DASHBOARD_KPIS_SQL),
     (reporting.fraud_kpis_total, reporting.FRAUD_KPIS_TOTAL_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (reporting.flagged_transactions, reporting.FLAGGED_TRANSACTIONS_SQL),
     (reporting.fraud_kpis_by_step, reporting.FRAUD_KPIS_BY_STEP_SQL),
     (reporting.daily_alert_rate, reporting.DAILY_ALERT_RATE_SQL),
+    (reporting.scored_vs_labels_join, reporting.SCORED_VS_LABELS_SQL),
     (reporting.top_alerts_per_type, reporting.TOP_ALERTS_PER_TYPE_SQL),
     (reporting.probability_histogram, reporting.PROBABILITY_HISTOGRAM_SQL),
 ]

@@ -38,10 +38,10 @@ JOBS = {
         reporting.fraud_by_type, reporting.top_fraud_alerts, reporting.probability_series, reporting.raw_preview,
         reporting.format_kpi_text, reporting.flagged_transactions, reporting.fraud_kpis_by_step,
         reporting.daily_alert_rate, reporting.top_alerts_per_type, reporting.scored_table_validation,
-        reporting.probability_histogram, reporting.approx_probability_quantiles,
+        reporting.scored_vs_labels_join, reporting.probability_histogram, reporting.approx_probability_quantiles,
         profiling.fraud_rate_by_type, profiling.balance_error_features, profiling.balance_error_profile,
         profiling.amount_stats_by_type, profiling.approx_distinct_senders_by_type, profiling.top_fraud_payees,
-        profiling.sender_velocity, profiling.payee_fan_in,
+        profiling.sender_velocity, profiling.payee_fan_in, profiling.velocity_features,
     ]
 }
 

@@ -56,9 +56,16 @@ def dedup_keep_first(df: DataFrame, keys: list[str] = DEDUP_KEYS, order: str = "
     return first.select(*[F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Null removal followed by keep-first deduplication."""
-    return dedup_keep_first(drop_null_rows(raw))
+def clean_transactions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Null removal over all columns, followed by keep-first deduplication.
+
+    With ``columns`` only those, the row number and the deduplication keys are
+    carried through the shuffle.
+    """
+    rows = drop_null_rows(raw)
+    if columns is not None:
+        rows = rows.select(*[c for c in raw.columns if c in {"line_no", *DEDUP_KEYS, *columns}])
+    return dedup_keep_first(rows)
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -96,7 +103,7 @@ def cleaning_audit(raw: DataFrame, label: str = "isFraud", majority_num: int = 6
     """
     raw_side = raw.agg(F.count(F.lit(1)).alias("raw_rows"),
                        F.count_if(complete_rows(raw)).alias("after_nulls"))
-    clean = clean_transactions(raw)
+    clean = clean_transactions(raw, [label])
     clean_side = clean.agg(F.count(F.lit(1)).alias("after_dedup"),
                            F.count_if(F.col(label) == 1).alias("positives"),
                            F.count_if(F.col(label) == 0).alias("negatives"))

@@ -136,3 +136,20 @@ def payee_fan_in(clean: DataFrame, k: int = 50) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int")
     return top.select(rank.alias("payee_rank"), "nameDest", "senders", "transactions", "fraud_rows",
                       "fraud_senders", (F.col("fraud_rows") / F.col("transactions")).alias("fraud_share"))
+
+
+def velocity_features(clean: DataFrame, steps: int = 24) -> DataFrame:
+    """Per row, its sender's number and amount of transactions in the ``steps`` hours before.
+
+    Transactions are first summed by sender and hour, so the window over a
+    sender holds one row for each of its hours, however busy it is.  Rows of
+    the same hour count as simultaneous.
+    """
+    per_hour = clean.groupBy("nameOrig", "step").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum(F.col("amount")).alias("volume"), large_sum(F.col("amount")).alias("large"))
+    earlier = Window.partitionBy("nameOrig").orderBy("step").rangeBetween(-steps, -1)
+    before = per_hour.select("nameOrig", "step", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("sender_count"),
+                             (cents(F.sum("volume").over(earlier)) + F.coalesce(F.sum("large").over(earlier), F.lit(0.0)))
+                             .alias("sender_amount"))
+    return clean.select("line_no", "nameOrig", "step").join(before, ["nameOrig", "step"]).select(
+        "line_no", "sender_count", "sender_amount")

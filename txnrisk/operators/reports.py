@@ -142,6 +142,25 @@ def daily_alert_rate(scored: DataFrame) -> DataFrame:
                       (F.col("flagged") / F.col("transactions")).alias("alert_rate"), "mean_probability")
 
 
+def live_precision(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """Precision and recall of the live model per UTC day, from the labels that have arrived.
+
+    A transaction's label is its newest one (greatest ``label_id``); transactions
+    without a label count neither way.
+    """
+    label = labels.where(F.col("transaction_id").isNotNull() & F.col("isFraud").isNotNull()).groupBy("transaction_id").agg(
+        F.max_by("isFraud", "label_id").alias("label"))
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int"))
+    rows = distinct_transactions(scored).select("transaction_id", day.alias("day"), flagged().alias("hit")).join(
+        label, "transaction_id", "left")
+    known, fraud = F.col("label").isNotNull(), F.col("label") == 1
+    counts = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_if(known).alias("labelled"), F.count_if(known & F.col("hit")).alias("flagged"),
+        F.count_if(fraud).alias("fraud_rows"), F.count_if(fraud & F.col("hit")).alias("true_positives"))
+    return counts.select("*", F.try_divide("true_positives", "flagged").alias("precision"),
+                         F.try_divide("true_positives", "fraud_rows").alias("recall"))
+
+
 def top_alerts_per_type(scored: DataFrame, k: int = 5) -> DataFrame:
     """The k highest-probability flagged transactions of each type.
 
@@ -219,8 +238,7 @@ def probability_histogram(scored: DataFrame, bins: int = 10) -> DataFrame:
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("rows"), F.count_if(flagged()).alias("flagged"))
     spark = scored.sparkSession
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    # The bin frame has exactly ``bins`` rows; it is the side that is built.
-    out = F.broadcast(frame).join(counts, "bin", "left")
+    out = frame.join(counts, "bin", "left")
     return out.select("bin", (F.col("bin") / F.lit(float(bins))).alias("bin_low"),
                       F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                       F.coalesce("flagged", F.lit(0)).cast("long").alias("flagged"))

@@ -31,9 +31,12 @@ def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_raw").select(*RAW_COLUMNS)
 
 
-def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """txn_raw without rows missing any value, first export per transaction kept."""
-    return cleaning.clean_transactions(raw_table(spark, data_dir))
+def cleaned_table(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """txn_raw without rows missing any value, first export per transaction kept.
+
+    A job that needs few columns names them, so that no others are shuffled.
+    """
+    return cleaning.clean_transactions(raw_table(spark, data_dir), columns)
 
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,17 +76,18 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positives, available negatives and the 60:40 majority target."""
-    return sampling.balance_target(cleaned_table(spark, data_dir))
+    return sampling.balance_target(cleaned_table(spark, data_dir, ["isFraud"]))
 
 
 def undersample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """line_no and label of every row kept by the seeded undersampling."""
-    return sampling.undersample_majority(cleaned_table(spark, data_dir)).select("line_no", "isFraud")
+    clean = cleaned_table(spark, data_dir, ["isFraud"]).select("line_no", "isFraud")
+    return sampling.undersample_majority(clean)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared rows labelled 'train' or 'test' by salted hash of line_no."""
-    return sampling.with_split(prepared_rows(spark, data_dir)).select("line_no", "isFraud", "split")
+    return sampling.with_split(undersample_majority(spark, data_dir))
 
 
 def profile(raw: DataFrame, label: str = "isFraud") -> dict:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import profiles
-from txnrisk.plans.preparation import cleaned_table, raw_table
+from txnrisk.plans.preparation import DEDUP_KEEP_FIRST_SQL, cleaned_table, raw_table
 
 
 def fraud_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +35,22 @@ def approx_distinct_senders_by_type(spark: SparkSession, data_dir: str) -> DataF
 
 def top_fraud_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 payees receiving the most labelled fraud in the cleaned table."""
-    return profiles.top_fraud_payees(cleaned_table(spark, data_dir))
+    return profiles.top_fraud_payees(cleaned_table(spark, data_dir, ["nameDest", "isFraud"]))
 
 
 def sender_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 sending accounts with the busiest single hour in the cleaned table."""
-    return profiles.sender_velocity(cleaned_table(spark, data_dir))
+    return profiles.sender_velocity(cleaned_table(spark, data_dir, ["nameOrig", "isFraud"]))
 
 
 def payee_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 payees with the most distinct senders in the cleaned table."""
-    return profiles.payee_fan_in(cleaned_table(spark, data_dir))
+    return profiles.payee_fan_in(cleaned_table(spark, data_dir, ["nameDest", "nameOrig", "isFraud"]))
+
+
+def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned transaction, its sender's transactions and their amount in the 24 steps before."""
+    return profiles.velocity_features(cleaned_table(spark, data_dir, ["nameOrig"]))
 
 
 FRAUD_RATE_BY_TYPE_SQL = """
@@ -135,3 +140,13 @@ SELECT CAST(row_number() OVER (ORDER BY senders DESC, transactions DESC, nameDes
        fraud_senders, fraud_rows / transactions AS fraud_share
 FROM p ORDER BY payee_rank LIMIT 50
 """
+
+VELOCITY_FEATURES_SQL = f"""
+WITH c AS ({DEDUP_KEEP_FIRST_SQL}),
+h AS (SELECT nameOrig, step, count(*) AS n, sum(CAST(amount AS DECIMAL(38, 12))) AS a FROM c GROUP BY ALL),
+w AS (SELECT nameOrig, step, sum(n) OVER earlier AS n, sum(a) OVER earlier AS a FROM h
+      WINDOW earlier AS (PARTITION BY nameOrig ORDER BY step RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING))
+SELECT line_no, CAST(coalesce(n, 0) AS BIGINT) AS sender_count,
+       coalesce(CAST(round_even(a, 2) AS DOUBLE), 0) AS sender_amount
+FROM c JOIN w USING (nameOrig, step)
+"""

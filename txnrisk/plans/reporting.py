@@ -77,6 +77,11 @@ def daily_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_alert_rate(scored_table(spark, data_dir))
 
 
+def scored_vs_labels_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the live model per day, from fraud labels that arrive after scoring."""
+    return reports.live_precision(scored_table(spark, data_dir), read_table(spark, data_dir, "txn_labels"))
+
+
 def top_alerts_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest-probability flagged transactions of each type."""
     return reports.top_alerts_per_type(scored_table(spark, data_dir))
@@ -203,6 +208,17 @@ SELECT CAST(epoch_ms(timestamp * 1000) AS DATE) AS day, count(*) AS transactions
 FROM {_DISTINCT_SCORED} d GROUP BY 1
 """
 
+SCORED_VS_LABELS_SQL = f"""
+WITH l AS (SELECT transaction_id, arg_max(isFraud, label_id) AS label FROM txn_labels
+           WHERE transaction_id IS NOT NULL AND isFraud IS NOT NULL GROUP BY 1),
+c AS (SELECT CAST(epoch_ms(timestamp * 1000) AS DATE) AS day, count(*) AS transactions,
+             count(label) AS labelled, count(label) FILTER (WHERE prediction = 1.0) AS flagged,
+             count(*) FILTER (WHERE label = 1) AS fraud_rows,
+             count(*) FILTER (WHERE label = 1 AND prediction = 1.0) AS true_positives
+      FROM {_DISTINCT_SCORED} d LEFT JOIN l USING (transaction_id) GROUP BY 1)
+SELECT *, true_positives / nullif(flagged, 0) AS precision, true_positives / nullif(fraud_rows, 0) AS recall FROM c
+"""
+
 TOP_ALERTS_PER_TYPE_SQL = f"""
 SELECT type, alert_rank, transaction_id, amount, fraud_probability FROM (
   SELECT type, CAST(row_number() OVER (PARTITION BY type ORDER BY fraud_probability DESC, transaction_id DESC)

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from txnrisk import cli
 
 
@@ -16,3 +18,13 @@ def test_runs_a_job_to_parquet(spark, data_root, scratch):
     assert cli.main(["fraud_kpis_total", f"{data_root}/sf0.001", "--output", out]) == 0
     row = spark.read.parquet(out).first()
     assert row["transactions"] > 0
+
+
+def test_a_trained_model_reaches_the_scorer(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    assert cli.main(["train_risk_model", data, "--save-to", f"{scratch}/model"]) == 0
+    assert cli.main(["score_message_stream", data, "--models", f"{scratch}/model", "--save-to", f"{scratch}/scored",
+                     "--output", f"{scratch}/rows"]) == 0
+    assert spark.read.parquet(f"{scratch}/rows").count() == spark.read.parquet(f"{scratch}/scored/scored").count() > 0
+    with pytest.raises(SystemExit):
+        cli.main(["table_shape", data, "--models", f"{scratch}/model"])

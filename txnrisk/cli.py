@@ -4,12 +4,16 @@
     spark-submit --py-files txnrisk.zip txnrisk/cli.py <job> <data_folder> ...
 
 Without ``--output`` the result is printed (``--show`` rows); with it the
-result is written there as Parquet.  ``--list`` prints the job names.
+result is written there as Parquet.  ``--save-to`` sets where a job keeps what
+it makes (a trained model, a stream's state and tables), and ``--models`` the
+training folder whose model the stream scorer loads.  ``--list`` prints the job
+names.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 
@@ -51,6 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data", nargs="?", help="folder holding the tables as <name>.parquet")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
+    parser.add_argument("--save-to", help="folder for what the job itself saves, such as a model")
+    parser.add_argument("--models", help="folder of a training run whose model is to be used")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     parser.add_argument("--list", action="store_true", help="list job names")
@@ -60,9 +66,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data:
         parser.error(f"unknown job {args.job!r} or missing data folder")
+    options = {name: value for name, value in (("output", args.save_to), ("models", args.models)) if value}
+    unknown = set(options) - set(inspect.signature(JOBS[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} has no use for " + ", ".join("--save-to" if n == "output" else "--models" for n in sorted(unknown)))
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(f"txnrisk-{args.job}", master=args.master)
-    result = JOBS[args.job](spark, args.data)
+    result = JOBS[args.job](spark, args.data, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -104,6 +104,11 @@ def model_rows(spark: SparkSession, models: list[RiskModel]) -> DataFrame:
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 
 
+def read_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The model table that a training run saved under ``folder``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/risk_models")
+
+
 def load_models(models: DataFrame, version: int | None = None, limit: int = 1000) -> list[RiskModel]:
     """Read model rows (all, or one version) into parameters, newest first.
 

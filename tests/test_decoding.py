@@ -119,25 +119,32 @@ def test_odd_upload_lines(spark):
         ("b.csv", 2, 'M9,7,TRANSFER,5E2,C2,500,0,0,0,1,,app'),
         ("b.csv", 3, 'M9,7.0,TRANSFER,5,C2,500,0,0,0,1,0,app'),
         ("b.csv", 4, '"' + "q" * 20000 + '",8,DEBIT,5,C2,500,0,0,0,0,0,web'),
+        ("c.csv", 1, "step,type,nameDest"),
+        ("c.csv", 2, '1,"CASH"OUT,"a""b"c"d'),
+        ("c.csv", 3, '2,PAYMENT,"M1,M2'),
+        ("c.csv", 4, '"0\r",PAYMENT,M1'),
     ]
     rows = [{"line_id": i, "file_name": f, "line_no": n, "line": t} for i, (f, n, t) in enumerate(lines)]
     df = spark.createDataFrame([(r["line_id"], r["file_name"], r["line_no"], r["line"]) for r in rows],
                                "line_id bigint, file_name string, line_no int, line string")
     want = parse_uploads(rows)
     got = {g["line_id"]: g for g in csv_uploads.parse_upload_lines(df).collect()}
-    assert set(got) == set(want) == {1, 4, 5, 6, 7, 9, 10, 11}
+    assert set(got) == set(want) == {1, 4, 5, 6, 7, 9, 10, 11, 13, 14, 15}
     for line_id, (reason, values) in want.items():
         g = got[line_id]
         assert g["reject_reason"] == reason
         if reason is None:
             assert tuple(g[c] for c, _ in COLUMNS) == values
+    assert (got[13]["type"], got[13]["nameDest"]) == ("CASHOUT", 'a"bc"d')
+    assert got[14]["nameDest"] == "M1,M2" and got[15]["reject_reason"] == "bad_value"
+    assert got[4]["line"] == lines[4][2] and got[1]["line"] is None
     assert got[1]["type"] == "CASH,OUT" and got[1]["nameDest"] == 'M"1' and got[1]["oldbalanceDest"] is None
 
 
 def test_ingest_writes_typed_and_quarantine(spark, sf001, scratch):
     result = uploads.ingest_csv_uploads(spark, sf001, output=scratch)
-    typed = spark.read.parquet(f"{scratch}/typed")
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    typed = spark.read.parquet(f"{scratch}/uploads/table=typed")
+    quarantine = spark.read.parquet(f"{scratch}/uploads/table=quarantine")
     assert result.count() == typed.count() + quarantine.count()
     assert set(quarantine.columns) >= {"line_id", "file_name", "line_no", "reject_reason"}
     assert quarantine.where("reject_reason IS NULL").count() == 0

@@ -25,7 +25,9 @@ CASES = [
     (profiling.sender_velocity, profiling.SENDER_VELOCITY_SQL),
     (profiling.payee_fan_in, profiling.PAYEE_FAN_IN_SQL),
     (profiling.velocity_features, profiling.VELOCITY_FEATURES_SQL),
+    (profiling.fraud_rings, profiling.FRAUD_RINGS_SQL),
     (reporting.working_set, reporting.WORKING_SET_SQL),
+    (reporting.refresh_dashboard, reporting.REFRESH_DASHBOARD_SQL),
     (reporting.dashboard_kpis, reporting.DASHBOARD_KPIS_SQL),
     (reporting.fraud_kpis_total, reporting.FRAUD_KPIS_TOTAL_SQL),
     (reporting.type_distribution, reporting.TYPE_DISTRIBUTION_SQL),

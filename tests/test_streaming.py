@@ -3,6 +3,7 @@
 Each stream's final result is compared with the same computation done in batch.
 """
 
+import os
 import time
 
 import pandas as pd
@@ -22,32 +23,27 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_replay_bounded_and_complete(spark, data_root, scratch):
-    data = f"{data_root}/sf0.001"
-    table = spark.read.parquet(f"{data}/txn_raw.parquet")
-    replay.stage_chunks(table, f"{scratch}/chunks", 300)
-    query = replay.start_replay(spark, f"{scratch}/chunks", table.schema, scratch)
-    query.awaitTermination()
-    sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
-    assert sizes and max(sizes) <= 300 and sum(sizes) == table.count()
-    _same(spark.read.parquet(f"{scratch}/rows"), table)
+def test_replay_in_line_order_bounded_and_complete(spark, data_root, scratch):
+    table = spark.read.parquet(f"{data_root}/sf0.001/txn_raw.parquet")
+    replay.finish_replay(*replay.start_replay(table, scratch, 300))
+    _same(replay.read_replayed(spark, scratch), table)
+    chunks = (spark.read.parquet(f"{scratch}/rows").groupBy("batch_id")
+              .agg(F.count("*").alias("n"), F.min("line_no").alias("low"), F.max("line_no").alias("high"))
+              .orderBy("batch_id").collect())
+    assert len(chunks) > 1 and max(c["n"] for c in chunks) <= 300
+    assert all(a["high"] < b["low"] for a, b in zip(chunks, chunks[1:]))
 
 
 def test_replay_restart_resumes_without_loss_or_repeat(spark, data_root, scratch):
-    data = f"{data_root}/sf0.001"
-    table = spark.read.parquet(f"{data}/txn_raw.parquet")
-    replay.stage_chunks(table, f"{scratch}/chunks", 200)
-    first = replay.start_replay(spark, f"{scratch}/chunks", table.schema, scratch, available_now=False,
-                                processing_time="0 seconds")
+    table = spark.read.parquet(f"{data_root}/sf0.001/txn_raw.parquet")
+    first, _ = replay.start_replay(table, scratch, 200)
     deadline = time.time() + 120
-    while time.time() < deadline and sum(p["numInputRows"] for p in first.recentProgress) < 400:
-        time.sleep(0.2)
+    while time.time() < deadline and not os.path.exists(f"{scratch}/rows/batch_id=2"):
+        time.sleep(0.02)
     first.stop()
-    partial = spark.read.parquet(f"{scratch}/rows").count()
-    assert 0 < partial
-    second = replay.start_replay(spark, f"{scratch}/chunks", table.schema, scratch)
-    second.awaitTermination()
-    _same(spark.read.parquet(f"{scratch}/rows"), table)
+    assert 0 < replay.read_replayed(spark, scratch).count() < table.count()
+    replay.finish_replay(*replay.start_replay(table, scratch, 200))
+    _same(replay.read_replayed(spark, scratch), table)
 
 
 def test_replay_job(spark, data_root):

@@ -1,6 +1,7 @@
 """Input that is rare but valid: late and oversized values, trailing text, line breaks in cells."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from txnrisk.functions.money import exact_cents
 from txnrisk.plans.preparation import table_shape
 from txnrisk.sources import messages
-from txnrisk.sources.csv_files import CSV_OPTIONS, write_csv
+from txnrisk.schemas import RAW_SCHEMA
+from txnrisk.sources.csv_files import CSV_OPTIONS, read_transactions_csv, write_csv
 from txnrisk.streaming import scoring_stream, stream_reports
 
 DAY = 86_400
@@ -87,3 +89,15 @@ def test_table_shape_counts_stored_columns(spark, data_root, scratch):
     raw.write.parquet(f"{scratch}/txn_raw.parquet")
     shape = table_shape(spark, scratch).first()
     assert (shape["columns"], shape["column_names"][-1]) == (13, "channel")
+
+
+def test_csv_files_with_different_column_orders(spark, scratch):
+    # Made-up files of one folder.
+    folder = f"{scratch}/two uploads"
+    os.mkdir(folder)
+    for name, text in [("a 1.csv", "step,type,amount\n1,DEBIT,2.5\n"), ("b.csv", "amount,channel,type,step\n7,app,TRANSFER,3\n"),
+                       ("c.csv", "step,type,amount\n4,DEBIT,9\n")]:
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write(text)
+    rows = read_transactions_csv(spark, folder, RAW_SCHEMA).select("step", "type", "amount").collect()
+    assert sorted(map(tuple, rows)) == [(1, "DEBIT", 2.5), (3, "TRANSFER", 7.0), (4, "DEBIT", 9.0)]

@@ -40,36 +40,37 @@ def confusion(scored: DataFrame) -> DataFrame:
         "stack(4, 0, 0.0D, c00, 0, 1.0D, c01, 1, 0.0D, c10, 1, 1.0D, c11) as (actual, predicted, rows)"))
 
 
-def auc_by_version(scored: DataFrame, ranges: int | None = None) -> DataFrame:
-    """Exact ROC AUC per model: the share of (fraud, non-fraud) pairs ranked right, ties half.
-
-    Rows are first counted per distinct probability; running negative counts
-    in probability order come from ``totals_before``, which spreads the work
-    over ranges instead of sorting a model's scores in one task.
+def version_quality(scored: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Flags, precision, recall and exact ROC AUC per model, from one pass over its rows.
+
+    AUC is the share of (fraud, non-fraud) pairs ranked right, ties half.  Rows are
+    first counted per distinct probability, which also decides whether they are
+    flagged; running negative counts in probability order come from
+    ``totals_before``, which spreads the work over ranges instead of sorting a
+    model's scores in one task.
     """
-    counts = scored.groupBy("model_version", "fraud_probability").agg(
-        F.count_if(F.col("actual") == 1).alias("pos"), F.count_if(F.col("actual") == 0).alias("neg"))
+    fraud = F.col("actual") == 1
+    counts = scored.groupBy("model_version", "fraud_probability", "prediction").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(fraud).alias("pos"), F.count_if(F.col("actual") == 0).alias("neg"))
     running = totals_before(counts, ["model_version"], ["fraud_probability"], {"neg": F.col("neg")}, ranges)
     # Twice the number of correctly ranked pairs, as an exact decimal.
     pairs2 = F.col("pos").cast("decimal(38,0)") * (F.col("neg_before") * 2 + F.col("neg")).cast("decimal(38,0)")
+    flagged = F.col("prediction") == 1.0
+    none = F.lit(0).cast("long")
     agg = running.groupBy("model_version").agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(pairs2).alias("_pairs2"))
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(pairs2).alias("_pairs2"),
+        F.sum(F.when(flagged, F.col("rows")).otherwise(none)).alias("flagged"),
+        F.sum(F.when(flagged, F.col("pos")).otherwise(none)).alias("true_positives"))
     denom = F.col("positives").cast("double") * F.col("negatives").cast("double") * 2.0
-    return agg.select("model_version", F.col("positives").cast("long").alias("positives"),
-                      F.col("negatives").cast("long").alias("negatives"),
+    return agg.select("model_version", "positives", "negatives", "flagged", "true_positives",
+                      F.try_divide(F.col("true_positives").cast("double"), F.col("flagged")).alias("precision"),
+                      F.try_divide(F.col("true_positives").cast("double"), F.col("positives")).alias("recall"),
                       F.when(denom > 0, F.col("_pairs2").cast("double") / denom).alias("auc"))
 
 
-def precision_recall(scored: DataFrame) -> DataFrame:
-    """Flagged, true positives, precision and recall per model version."""
-    flagged = F.col("prediction") == 1.0
-    agg = scored.groupBy("model_version").agg(
-        F.count_if(flagged).alias("flagged"),
-        F.count_if(flagged & (F.col("actual") == 1)).alias("true_positives"),
-        F.count_if(F.col("actual") == 1).alias("_fraud"))
-    return agg.select("model_version", "flagged", "true_positives",
-                      F.try_divide(F.col("true_positives").cast("double"), F.col("flagged")).alias("precision"),
-                      F.try_divide(F.col("true_positives").cast("double"), F.col("_fraud")).alias("recall"))
+def auc_by_version(scored: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Exact ROC AUC per model, with its numbers of fraud and other rows."""
+    return version_quality(scored, ranges).select("model_version", "positives", "negatives", "auc")
 
 
 def threshold_sweep(scored: DataFrame, thresholds: list[float] = THRESHOLDS) -> DataFrame:
@@ -88,10 +89,7 @@ def threshold_sweep(scored: DataFrame, thresholds: list[float] = THRESHOLDS) ->
 
 def compare_versions(scored: DataFrame, ranges: int | None = None) -> DataFrame:
     """Flagged count, precision, recall and AUC for every version."""
-    pr = precision_recall(scored)
-    auc = auc_by_version(scored, ranges).select("model_version", "auc")
-    # Both sides have one row per model version.
-    return pr.join(F.broadcast(auc), "model_version", "left").select(
+    return version_quality(scored, ranges).select(
         "model_version", "flagged", "true_positives", "precision", "recall", "auc")
 
 

@@ -32,9 +32,6 @@ REG_PARAM = 0.1
 ELASTIC_NET_PARAM = 0.8
 THRESHOLD = 0.5
 
-#: Largest number of type labels a model may carry (each is a feature).
-MAX_TYPE_LABELS = 1000
-
 
 def index_type_categories(train: DataFrame) -> DataFrame:
     """Types of the training rows numbered by descending count, ties by name.
@@ -50,10 +47,7 @@ def index_type_categories(train: DataFrame) -> DataFrame:
 
 def type_labels(train: DataFrame) -> list[str]:
     """The training types in index order (collected: one string per type)."""
-    rows = index_type_categories(train).orderBy("type_index").limit(MAX_TYPE_LABELS + 1).collect()
-    if len(rows) > MAX_TYPE_LABELS:
-        raise ValueError(f"more than {MAX_TYPE_LABELS} distinct types; clean the type column first")
-    return [r["type"] for r in rows]
+    return [r["type"] for r in index_type_categories(train).orderBy("type_index").collect()]
 
 
 def assemble_feature_vectors(df: DataFrame, labels: list[str], keep: list[str] = ("line_no",)) -> DataFrame:
@@ -109,16 +103,13 @@ def read_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/risk_models")
 
 
-def load_models(models: DataFrame, version: int | None = None, limit: int = 1000) -> list[RiskModel]:
+def load_models(models: DataFrame, version: int | None = None) -> list[RiskModel]:
     """Read model rows (all, or one version) into parameters, newest first.
 
-    The model table holds one small row per version; reading more than
-    ``limit`` rows is refused.
+    The model table holds one small row per version.
     """
     rows = models if version is None else models.where(F.col("model_version") == F.lit(version))
-    got = rows.orderBy(F.col("model_version").desc()).limit(limit + 1).collect()
-    if len(got) > limit:
-        raise ValueError(f"more than {limit} model versions")
+    got = rows.orderBy(F.col("model_version").desc()).collect()
     if not got:
         raise LookupError(f"no model version {version}" if version is not None else "model table is empty")
     return [RiskModel.from_row(r) for r in got]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.features import error_balance_dest, error_balance_orig
+from txnrisk.functions.features import NUMERIC_FEATURES, error_balance_dest, error_balance_orig, feature_expr
 from txnrisk.functions.money import cents, exact_cents, exact_sum, large_sum
+from txnrisk.operators.components import connected_components
 from txnrisk.operators.ordered import totals_before
 from txnrisk.schemas import MONEY_COLUMNS
 
@@ -153,3 +154,51 @@ def velocity_features(clean: DataFrame, steps: int = 24) -> DataFrame:
                              .alias("sender_amount"))
     return clean.select("line_no", "nameOrig", "step").join(before, ["nameOrig", "step"]).select(
         "line_no", "sender_count", "sender_amount")
+
+
+def fraud_rings(clean: DataFrame) -> DataFrame:
+    """Accounts joined by chains of fraudulent transactions, with their ring's size, rows and amount.
+
+    A ring is named for its smallest account.  An account that only pays itself is
+    a ring of its own.
+    """
+    fraud = clean.where(F.col("isFraud") == 1).select("nameOrig", "nameDest", "amount")
+    roots = connected_components(fraud.select(F.col("nameOrig").alias("a"), F.col("nameDest").alias("b")))
+    accounts = fraud.select(F.explode(F.array("nameOrig", "nameDest")).alias("account")).distinct()
+    members = accounts.join(roots, F.col("account") == F.col("node"), "left").select(
+        "account", F.coalesce("root", "account").alias("ring_id"))
+    # Rows and amounts are summed per sender first, so a busy one is a single row of the join.
+    sent = fraud.groupBy(F.col("nameOrig").alias("account")).agg(
+        F.count(F.lit(1)).alias("rows"), exact_sum(F.col("amount")).alias("small"), large_sum(F.col("amount")).alias("large"))
+    rings = members.join(sent, "account", "left").groupBy("ring_id").agg(
+        F.count(F.lit(1)).alias("ring_accounts"), F.sum("rows").alias("ring_rows"),
+        (cents(F.sum("small")) + F.sum("large")).alias("ring_amount"))
+    return members.join(rings, "ring_id").select("account", "ring_id", "ring_accounts", "ring_rows", "ring_amount")
+
+
+def feature_drift(labelled: DataFrame, live: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Per model feature, how far its distribution differs between two tables, from 0 to 1.
+
+    For numbers it is the largest difference between the shares of rows at or
+    below any value, for ``type`` half the sum of differences between the types'
+    shares.  It is null if a table is empty.
+    """
+    def values(rows: DataFrame, side: str) -> DataFrame:
+        pairs = [F.struct(F.lit(n).alias("feature"), (feature_expr(n) + F.lit(0.0)).alias("value")) for n in NUMERIC_FEATURES]
+        return rows.select(F.inline(F.array(*pairs))).groupBy("feature", "value").agg(F.count(F.lit(1)).alias(side))
+
+    sizes = [labelled.count(), live.count()]
+    a, b = (F.lit(float(max(n, 1))) for n in sizes)
+    counts = values(labelled, "a").unionByName(values(live, "b"), allowMissingColumns=True).groupBy("feature", "value").agg(
+        F.coalesce(F.sum("a"), F.lit(0)).alias("a"), F.coalesce(F.sum("b"), F.lit(0)).alias("b"))
+    running = totals_before(counts, ["feature"], ["value"], {"a": F.col("a"), "b": F.col("b")}, ranges)
+    numbers = running.groupBy("feature").agg(
+        F.max(F.abs((F.col("a_before") + F.col("a")) / a - (F.col("b_before") + F.col("b")) / b)).alias("distance"))
+    types = labelled.select("type", F.lit(1).alias("a"), F.lit(0).alias("b")).unionByName(
+        live.select("type", F.lit(0).alias("a"), F.lit(1).alias("b"))).groupBy("type").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    types = types.agg((F.sum(F.abs(F.col("a") / a - F.col("b") / b)) / 2).alias("distance"))
+    found = numbers.unionByName(types.select(F.lit("type").alias("feature"), "distance"))
+    features = labelled.sparkSession.createDataFrame([(n,) for n in [*NUMERIC_FEATURES, "type"]], "feature string")
+    return features.join(found, "feature", "left").select(
+        "feature", *[F.lit(n).cast("long").alias(c) for n, c in zip(sizes, ["labelled_rows", "live_rows"])],
+        F.when(F.lit(all(sizes)), F.col("distance")).alias("distance"))

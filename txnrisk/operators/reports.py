@@ -142,17 +142,20 @@ def daily_alert_rate(scored: DataFrame) -> DataFrame:
                       (F.col("flagged") / F.col("transactions")).alias("alert_rate"), "mean_probability")
 
 
+def newest_labels(labels: DataFrame) -> DataFrame:
+    """Each transaction's newest label (greatest ``label_id``) that isn't null."""
+    return labels.where(F.col("transaction_id").isNotNull() & F.col("isFraud").isNotNull()).groupBy("transaction_id").agg(
+        F.max_by("isFraud", "label_id").alias("label"))
+
+
 def live_precision(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """Precision and recall of the live model per UTC day, from the labels that have arrived.
 
-    A transaction's label is its newest one (greatest ``label_id``); transactions
-    without a label count neither way.
+    Transactions without a label count neither way.
     """
-    label = labels.where(F.col("transaction_id").isNotNull() & F.col("isFraud").isNotNull()).groupBy("transaction_id").agg(
-        F.max_by("isFraud", "label_id").alias("label"))
     day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(86400)).cast("int"))
     rows = distinct_transactions(scored).select("transaction_id", day.alias("day"), flagged().alias("hit")).join(
-        label, "transaction_id", "left")
+        newest_labels(labels), "transaction_id", "left")
     known, fraud = F.col("label").isNotNull(), F.col("label") == 1
     counts = rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("transactions"), F.count_if(known).alias("labelled"), F.count_if(known & F.col("hit")).alias("flagged"),
@@ -161,6 +164,32 @@ def live_precision(scored: DataFrame, labels: DataFrame) -> DataFrame:
                          F.try_divide("true_positives", "fraud_rows").alias("recall"))
 
 
+#: Reports of the dashboard in one table: item column, value column and order; a row number follows the order.
+DASHBOARD_ITEMS = {
+    "type_distribution": ("transaction_type", "count", "value DESC, item"),
+    "fraud_by_type": ("type", "count", "item"),
+    "probability_series": ("transaction_id", "fraud_probability", "item DESC"),
+    "top_fraud_alerts": ("transaction_id", "fraud_probability", "value DESC, item DESC"),
+    "raw_preview": ("transaction_id", "fraud_probability", "item DESC"),
+}
+KPIS = ["total_transactions", "fraud_detected", "fraud_rate", "fraud_volume"]
+
+
+def dashboard_table(reports: dict[str, DataFrame]) -> DataFrame:
+    """All dashboard reports as rows (report, position, item, value).
+
+    ``reports`` has the headline figures as ``dashboard_kpis`` and the reports of
+    ``DASHBOARD_ITEMS``, none of which is longer than the working set.
+    """
+    stack = ", ".join(f"{i + 1}, '{k}', CAST({k} AS double)" for i, k in enumerate(KPIS))
+    out = reports["dashboard_kpis"].select(F.lit("kpis").alias("report"), F.expr(f"stack({len(KPIS)}, {stack}) AS (position, item, value)"))
+    for name, (item, value, order) in DASHBOARD_ITEMS.items():
+        rows = reports[name].select(F.lit(name).alias("report"), F.col(item).alias("item"), F.col(value).cast("double").alias("value"))
+        position = F.expr(f"row_number() OVER (PARTITION BY report ORDER BY {order})")
+        out = out.unionByName(rows.select("report", position.alias("position"), "item", "value"))
+    return out
+
+
 def top_alerts_per_type(scored: DataFrame, k: int = 5) -> DataFrame:
     """The k highest-probability flagged transactions of each type.
 
@@ -211,6 +240,11 @@ def scored_table_validation(scored: DataFrame, threshold: float = 0.5) -> DataFr
     return problem_list(validation_groups(scored, threshold))
 
 
+def with_problems(groups: DataFrame) -> DataFrame:
+    """The transactions that show any problem."""
+    return groups.where(F.greatest(*PROBLEMS) > 0)
+
+
 def problem_list(groups: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in PROBLEMS)
     long = groups.select("transaction_id", F.expr(f"stack({len(PROBLEMS)}, {stack}) as (problem, occurrences)"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.hashing import UNDERSAMPLE_SALT, is_training_row, salted_md5
-from txnrisk.operators.cleaning import majority_target
+from txnrisk.operators.cleaning import dedup_keep_first, drop_null_rows, majority_target
 from txnrisk.session import reliable_checkpoint
 
 
@@ -121,6 +121,20 @@ def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "i
     return positives.unionByName(kept)
 
 
+def chosen_rows(raw: DataFrame, chosen: DataFrame, key: str = "line_no", label: str = "isFraud",
+                salt: str = UNDERSAMPLE_SALT) -> DataFrame:
+    """The full rows of ``raw`` that ``undersample_majority`` chose (``chosen``: key and label).
+
+    The chosen majority rows have the smallest hashes, so label and hash leave
+    little more than the rows wanted before anything is shuffled.
+    """
+    last = chosen.where(F.col(label) == 0).agg(F.max(salted_md5(F.col(key), salt))).first()[0]
+    maybe = raw.where((F.col(label) == 1) | (salted_md5(F.col(key), salt) <= F.lit(last or "")))
+    # Copies of a chosen row can share its key.
+    return dedup_keep_first(drop_null_rows(maybe.join(chosen.select(key, label), [key, label], "left_semi")
+                                           .select(*raw.columns)))
+
+
 def with_split(df: DataFrame, key: str = "line_no") -> DataFrame:
     """Add ``split``: 'train' for about 80% of keys by salted md5, else 'test'."""
     return df.withColumn("split", F.when(is_training_row(F.col(key)), F.lit("train")).otherwise(F.lit("test")))

@@ -41,7 +41,8 @@ def cleaned_table(spark: SparkSession, data_dir: str, columns: list[str] | None
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced training rows (label last), computed without writing."""
-    return sampling.undersample_majority(cleaned_table(spark, data_dir)).select(*TRAINING_COLUMNS)
+    chosen = reliable_checkpoint(undersample_majority(spark, data_dir))
+    return sampling.chosen_rows(raw_table(spark, data_dir), chosen).select(*TRAINING_COLUMNS)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +113,15 @@ def prepare_training_set(spark: SparkSession, data_dir: str, output: str | None
     rows than the balance target.
     """
     raw = raw_table(spark, data_dir)
-    # The cleaned table feeds the report and all sampling passes: compute it once.
-    clean = reliable_checkpoint(cleaning.clean_transactions(raw))
+    # Row numbers and labels of the cleaned table feed the report and the sampling: compute them once.
+    clean = reliable_checkpoint(cleaned_table(spark, data_dir, ["isFraud"]).select("line_no", "isFraud"))
     if report:
         facts = profile(raw)
         log.info("labelled table: %d rows x %d columns %s", facts["rows"], facts["columns"], facts["column_names"])
         log.info("class counts: %s; null counts: %s", facts["class_counts"], facts["null_counts"])
         log.info("rows removed as duplicates: %d", facts["after_nulls"] - clean.count())
-    prepared = sampling.undersample_majority(clean, materialize=False).select(*TRAINING_COLUMNS)
+    chosen = reliable_checkpoint(sampling.undersample_majority(clean, materialize=False))
+    prepared = sampling.chosen_rows(raw, chosen).select(*TRAINING_COLUMNS)
     target = output or run_folder(spark, "prepare_training_set")
     write_csv(prepared, target)
     return read_training_table(spark, target)

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.operators import profiles
+from txnrisk.plans.messages import decoded_records
 from txnrisk.plans.preparation import DEDUP_KEEP_FIRST_SQL, cleaned_table, raw_table
+from txnrisk.schemas import MONEY_COLUMNS
+from txnrisk.session import reliable_checkpoint
+from txnrisk.sources.messages import valid_messages
 
 
 def fraud_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +58,24 @@ def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.velocity_features(cleaned_table(spark, data_dir, ["nameOrig"]))
 
 
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Networks of accounts linked by fraudulent transactions of the cleaned table."""
+    return profiles.fraud_rings(cleaned_table(spark, data_dir, ["nameOrig", "nameDest", "isFraud"]))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of live transactions has moved from the cleaned labelled data.
+
+    Of each live transaction the first valid delivery counts.
+    """
+    balances = ["oldbalanceDest", "newbalanceDest"]
+    labelled = cleaned_table(spark, data_dir, balances)
+    valid = valid_messages(decoded_records(spark, data_dir, ["record_id"]))
+    fields = ["type", "step", *MONEY_COLUMNS]
+    live = valid.groupBy("transaction_id").agg(F.min_by(F.struct(*fields), "record_id").alias("m")).select("m.*")
+    return profiles.feature_drift(reliable_checkpoint(labelled.select(*fields)), reliable_checkpoint(live))
+
+
 FRAUD_RATE_BY_TYPE_SQL = """
 SELECT type, count(*) AS rows, count(*) FILTER (WHERE isFraud = 1) AS fraud_rows,
        count(*) FILTER (WHERE isFraud = 1) / count(*) AS fraud_rate
@@ -150,3 +173,13 @@ SELECT line_no, CAST(coalesce(n, 0) AS BIGINT) AS sender_count,
        coalesce(CAST(round_even(a, 2) AS DOUBLE), 0) AS sender_amount
 FROM c JOIN w USING (nameOrig, step)
 """
+
+FRAUD_RINGS_SQL = f"""
+WITH RECURSIVE f AS (SELECT nameOrig, nameDest, amount FROM ({DEDUP_KEEP_FIRST_SQL}) d WHERE isFraud = 1),
+e AS (SELECT nameOrig AS a, nameDest AS b FROM f UNION SELECT nameDest, nameOrig FROM f),
+reach AS (SELECT a, a AS b FROM e UNION SELECT r.a, e.b FROM reach r JOIN e ON e.a = r.b),
+m AS (SELECT a AS account, min(b) AS ring_id FROM reach GROUP BY a),
+s AS (SELECT ring_id, count(*) AS ring_rows, CAST(round_even(sum(TRY_CAST(amount AS DECIMAL(38,18))), 2) AS DOUBLE) AS ring_amount
+      FROM f JOIN m ON m.account = f.nameOrig GROUP BY ring_id)
+SELECT account, ring_id, count(*) OVER (PARTITION BY ring_id) AS ring_accounts, ring_rows, ring_amount FROM m JOIN s USING (ring_id)
+"""

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from txnrisk.operators import reports
-from txnrisk.session import run_folder
+from txnrisk.operators.calibration import calibrate
+from txnrisk.session import reliable_checkpoint, run_folder
 from txnrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -94,9 +95,9 @@ def scored_table_validation(spark: SparkSession, data_dir: str, quarantine: str
     names) is written to ``<quarantine>/rows`` (default: a new folder under
     the shared checkpoint folder).
     """
-    groups = reports.validation_groups(scored_table(spark, data_dir))
+    groups = reports.with_problems(reports.validation_groups(scored_table(spark, data_dir)))
     target = quarantine or run_folder(spark, "scored_table_validation")
-    # Materialize the per-transaction checks once; both outputs derive from them.
+    # The offending transactions are written once; both outputs derive from them.
     groups.write.mode("overwrite").parquet(f"{target}/checks")
     checks = spark.read.parquet(f"{target}/checks")
     reports.quarantine_rows(checks).write.mode("overwrite").parquet(f"{target}/rows")
@@ -116,30 +117,48 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def refresh_reports(scored: DataFrame, output: str, as_of: Column | None = None) -> dict[str, str]:
     """Recompute every dashboard report from one snapshot of the scored table.
 
-    The working set is taken once and persisted, all reports are computed
+    The working set is taken once and checkpointed, all reports are computed
     from that same snapshot (so they agree with each other), and each is
     written to ``<output>/<report>``.  Call it on demand or from a streaming
     ``foreachBatch`` after each append.  Returns report name -> folder.
     """
-    snapshot = reports.working_set(scored).persist()
-    try:
-        kpis = reports.dashboard_kpis(snapshot)
-        built = {
-            "dashboard_kpis": kpis,
-            "format_kpi_text": reports.format_kpi_text(kpis, as_of),
-            "type_distribution": reports.type_distribution(snapshot),
-            "fraud_by_type": reports.fraud_by_type(snapshot),
-            "top_fraud_alerts": reports.top_fraud_alerts(snapshot),
-            "probability_series": reports.probability_series(snapshot),
-            "raw_preview": reports.raw_preview(snapshot),
-        }
-        written = {}
-        for name, df in built.items():
-            df.write.mode("overwrite").parquet(f"{output}/{name}")
-            written[name] = f"{output}/{name}"
-        return written
-    finally:
-        snapshot.unpersist()
+    snapshot = reliable_checkpoint(reports.working_set(scored))
+    kpis = reports.dashboard_kpis(snapshot)
+    built = {
+        "dashboard_kpis": kpis,
+        "format_kpi_text": reports.format_kpi_text(kpis, as_of),
+        "type_distribution": reports.type_distribution(snapshot),
+        "fraud_by_type": reports.fraud_by_type(snapshot),
+        "top_fraud_alerts": reports.top_fraud_alerts(snapshot),
+        "probability_series": reports.probability_series(snapshot),
+        "raw_preview": reports.raw_preview(snapshot),
+    }
+    for name, df in built.items():
+        df.write.mode("overwrite").parquet(f"{output}/{name}")
+    return {name: f"{output}/{name}" for name in built}
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all dashboard reports from one snapshot of txn_scored; returns them as one table.
+
+    Its columns are report, position (from 1), item and value.
+    """
+    written = refresh_reports(scored_table(spark, data_dir), output or run_folder(spark, "refresh_dashboard"))
+    return reports.dashboard_table({name: spark.read.parquet(path) for name, path in written.items()})
+
+
+def calibrate_live_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The fraud frequency that live scores stand for, as rising steps, saved for later scores.
+
+    The model is trained on 40% fraud, so its probabilities are far too high for
+    live traffic.  The steps are written to ``output`` (default: a new folder under
+    the shared checkpoint folder).
+    """
+    scores = reports.distinct_transactions(scored_table(spark, data_dir).select("transaction_id", "fraud_probability"))
+    labelled = scores.join(reports.newest_labels(read_table(spark, data_dir, "txn_labels")), "transaction_id")
+    target = output or run_folder(spark, "calibrate_live_scores")
+    calibrate(labelled).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 WORKING_SET_SQL = "SELECT * FROM txn_scored ORDER BY transaction_id DESC LIMIT 5000"
@@ -253,3 +272,22 @@ SELECT CAST(r.bin AS INTEGER) AS bin, r.bin / 10.0 AS bin_low, count(b.bin) AS r
        count(b.bin) FILTER (WHERE b.prediction = 1.0) AS flagged
 FROM range(10) r(bin) LEFT JOIN b ON b.bin = r.bin GROUP BY r.bin
 """
+
+REFRESH_DASHBOARD_SQL = f"""
+WITH k AS ({DASHBOARD_KPIS_SQL}), w AS ({WORKING_SET_SQL})
+SELECT 'kpis' AS report, 1 AS position, 'total_transactions' AS item, CAST(total_transactions AS DOUBLE) AS value FROM k
+UNION ALL SELECT 'kpis', 2, 'fraud_detected', fraud_detected FROM k
+UNION ALL SELECT 'kpis', 3, 'fraud_rate', fraud_rate FROM k
+UNION ALL SELECT 'kpis', 4, 'fraud_volume', fraud_volume FROM k
+UNION ALL SELECT 'type_distribution', row_number() OVER (ORDER BY count(*) DESC, type), type, count(*)
+          FROM w WHERE type IS NOT NULL GROUP BY type
+UNION ALL SELECT 'fraud_by_type', row_number() OVER (ORDER BY type), type, count(*)
+          FROM w WHERE type IS NOT NULL AND prediction = 1.0 GROUP BY type
+UNION ALL SELECT 'probability_series', row_number() OVER (ORDER BY transaction_id DESC) AS n, transaction_id, fraud_probability
+          FROM w QUALIFY n <= 500
+UNION ALL SELECT 'top_fraud_alerts', row_number() OVER (ORDER BY fraud_probability DESC, transaction_id DESC) AS n,
+                 transaction_id, fraud_probability
+          FROM w WHERE prediction = 1.0 QUALIFY n <= 20
+UNION ALL SELECT 'raw_preview', row_number() OVER (ORDER BY transaction_id DESC) AS n, transaction_id, fraud_probability
+          FROM w QUALIFY n <= 100
+"""

@@ -8,6 +8,8 @@ cells spelled as a missing value become null and the rest are cast with
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,24 +22,35 @@ CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrai
                "mode": "PERMISSIVE", "multiLine": "true", "escape": '"', "nullValue": "\x01null\x01"}
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, those with the same first line together."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("at"))
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return [sorted(map(unquote, r["files"])) for r in
+            first.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()]
+
+
 def read_transactions_csv(spark: SparkSession, path: str, schema: T.StructType,
                           null_tokens: list[str] = NULL_TOKENS) -> DataFrame:
     """Read CSV files with a header into ``schema`` (extra columns are ignored).
 
-    Columns are matched by header name; a column missing from the files is
-    null.
+    Columns are matched by each file's own header, so files may order theirs
+    differently; a column missing from a file is null.
     """
-    text = spark.read.options(**CSV_OPTIONS).csv(path)
-    present = set(text.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cell = F.col(f"`{field.name}`")
+    found = None
+    for files in files_by_header(spark, path):
+        text = spark.read.options(**CSV_OPTIONS).csv(files)
+        present = set(text.columns)
+        cols = []
+        for field in schema.fields:
+            cell = F.col(f"`{field.name}`") if field.name in present else F.lit(None).cast("string")
             cell = F.when(cell.isin(*null_tokens), F.lit(None).cast("string")).otherwise(cell)
             cols.append(cell.try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return text.select(*cols)
+        rows = text.select(*cols)
+        found = rows if found is None else found.unionByName(rows)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -11,8 +11,9 @@ Rules:
 * the header is a file's line with the smallest ``line_no``, less a leading
   byte-order mark; every line loses one trailing carriage return;
 * empty lines and repeats of the header are skipped;
-* fields split on commas outside double quotes; a quoted field loses its
-  quotes and ``""`` inside it stands for one quote;
+* fields split on commas outside double quotes; a field that begins with a quote
+  loses it and the closing one, ``""`` between them stands for one quote, and text
+  after the closing quote stays; an unclosed quote reaches to the end of the line;
 * cells equal to one of ``NULL_TOKENS`` are null;
 * ``field_count`` rejects a line whose field count differs from its
   header's; ``bad_value`` rejects a line with a non-null cell that does not
@@ -40,9 +41,11 @@ TARGET_FIELDS = RAW_SCHEMA.fields[1:]
 
 BOM = "﻿"
 # Possessive quantifiers: no backtracking stack, however long a quoted cell is.
-_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
-_WHOLE = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
+#: What stands between a field's quotes, and after them.
+_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)(?:"(.*))?\z'
+_WHOLE = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 REJECT_REASONS = ["field_count", "bad_value"]
 
@@ -61,9 +64,8 @@ def split_fields(text: Column) -> Column:
 
 
 def unquote(cell: Column) -> Column:
-    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-    inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(quoted, inner).otherwise(cell)
+    inner = F.replace(F.regexp_extract(cell, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    value = F.when(cell.startswith('"'), F.concat(inner, F.regexp_extract(cell, _QUOTED, 2))).otherwise(cell)
     return F.when(value.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
 
@@ -82,8 +84,8 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     """One row per data line: typed columns, or nulls and a reject reason.
 
     Input columns: ``line_id``, ``file_name``, ``line_no``, ``line``.  Output:
-    ``line_id``, ``file_name``, ``line_no``, the eleven transaction columns and
-    ``reject_reason``.
+    ``line_id``, ``file_name``, ``line_no``, the eleven transaction columns,
+    ``reject_reason`` and, for rejected lines, the ``line`` itself.
     """
     text = lines.select("line_id", "file_name", "line_no", _strip_cr(F.col("line")).alias("_text"))
     headers = (text.groupBy("file_name")
@@ -96,13 +98,13 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     data = with_computed(data.select("line_id", "file_name", "line_no", "_header", "_text"), "_split", F.struct(
         F.transform(split_fields(F.col("_header")), unquote).alias("names"),
         F.transform(split_fields(F.col("_text")), unquote).alias("cells")))
-    data = data.select("line_id", "file_name", "line_no", F.col("_split.names").alias("_names"),
+    data = data.select("line_id", "file_name", "line_no", "_text", F.col("_split.names").alias("_names"),
                        F.col("_split.cells").alias("_cells"))
 
     # Stage the cell texts, then type them, so each step stays small enough
     # for whole-stage code generation.
     cells = data.select(
-        "line_id", "file_name", "line_no",
+        "line_id", "file_name", "line_no", "_text",
         (F.size("_cells") != F.size("_names")).alias("_bad_count"),
         *[F.when(F.array_position(F.col("_names"), F.lit(f.name)) > 0,
                  F.try_element_at(F.col("_cells"), F.array_position(F.col("_names"), F.lit(f.name)).cast("int")))
@@ -112,7 +114,7 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
         value, is_bad = _typed(F.col(f"_c_{field.name}"), field.dataType)
         values[field.name] = value
         bad = bad | is_bad
-    typed = cells.select("line_id", "file_name", "line_no", "_bad_count", F.struct(*[
+    typed = cells.select("line_id", "file_name", "line_no", "_text", "_bad_count", F.struct(*[
         values[f.name].cast(f.dataType).alias(f.name) for f in TARGET_FIELDS]).alias("_v"), bad.alias("_bad_value"))
     reason = (F.when(F.col("_bad_count"), F.lit("field_count"))
               .when(F.col("_bad_value"), F.lit("bad_value")))
@@ -120,7 +122,7 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
     ok = F.col("reject_reason").isNull()
     return parsed.select("line_id", "file_name", "line_no",
                          *[F.when(ok, F.col(f"_v.{f.name}")).alias(f.name) for f in TARGET_FIELDS],
-                         "reject_reason")
+                         "reject_reason", F.when(~ok, F.col("_text")).alias("line"))
 
 
 def reject_summary(parsed: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def version_quality(scored: DataFrame, ranges: int | None = None) -> DataFrame:
 
 def auc_by_version(scored: DataFrame, ranges: int | None = None) -> DataFrame:
     """Exact ROC AUC per model, with its numbers of fraud and other rows."""
-    return version_quality(scored, ranges).select("model_version", "positives", "negatives", "auc")
+    unflagged = scored.withColumn("prediction", F.lit(0.0))  # flags don't matter here
+    return version_quality(unflagged, ranges).select("model_version", "positives", "negatives", "auc")
 
 
 def threshold_sweep(scored: DataFrame, thresholds: list[float] = THRESHOLDS) -> DataFrame:

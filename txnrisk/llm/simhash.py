@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm.components import connected_components, merge_roots
+from txnrisk.llm.components import merge_roots
+from txnrisk.operators.components import connected_components
 from txnrisk.session import reliable_checkpoint
 from txnrisk.sources.tables import read_table
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.features import NUMERIC_FEATURES, score
 from txnrisk.operators.calibration import calibrate
 from txnrisk.operators.model import load_model, read_models
-from txnrisk.plans import profiling, reporting, uploads
+from txnrisk.plans import profiling, reporting, training, uploads
 from txnrisk.plans.messages import decoded_records
 from txnrisk.plans.preparation import cleaned_table
 from txnrisk.schemas import DEDUP_KEYS
@@ -120,3 +120,17 @@ def test_retrained_model_scores_the_topic(spark, sf001, scratch):
     model = load_model(read_models(spark, f"{scratch}/model"))
     want = score(valid_messages(decode_messages(spark.read.parquet(f"{sf001}/txn_messages.parquet"))), model).select(*got.columns)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_tuning_ranks_settings_and_saves_the_best(spark, sf001, scratch):
+    got = training.tune_regularisation(spark, sf001, scratch).collect()
+    best = [r for r in got if r["best"]]
+    assert len(got) == 6 and len(best) == 1 and best[0]["mean_auc"] == max(r["mean_auc"] for r in got)
+    saved = load_model(read_models(spark, scratch))
+    assert (saved.reg_param, saved.elastic_net_param) == (best[0]["reg_param"], best[0]["elastic_net_param"])
+    # One fold's AUC is near what another implementation of the ranking measure gives for all held-out rows.
+    held = training.score_holdout(training.sampling.held_out_rows(training.prepared_rows(spark, sf001)), saved).toPandas()
+    ranks = held.fraud_probability.rank()
+    fraud = held.label == 1
+    auc = (ranks[fraud].sum() - fraud.sum() * (fraud.sum() + 1) / 2) / (fraud.sum() * (~fraud).sum())
+    assert best[0]["mean_auc"] == pytest.approx(auc, abs=0.05)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 UNDERSAMPLE_SALT = "42:"
 SPLIT_SALT = "split:42:"
 TRAIN_CUTOFF = "cccccccd"
+#: Cross-validation folds are thirds of the hash range of 'fold:42:<key>'.
+FOLD_SALT = "fold:42:"
+FOLD_CUTOFFS = ["55555555", "aaaaaaaa"]
 
 
 def salted_md5(key: Column, salt: str) -> Column:
@@ -24,3 +27,9 @@ def salted_md5(key: Column, salt: str) -> Column:
 
 def is_training_row(key: Column) -> Column:
     return salted_md5(key, SPLIT_SALT) < F.lit(TRAIN_CUTOFF)
+
+
+def fold_of(key: Column) -> Column:
+    """0, 1 or 2: a row's cross-validation fold."""
+    h = salted_md5(key, FOLD_SALT)
+    return F.when(h < FOLD_CUTOFFS[0], 0).when(h < FOLD_CUTOFFS[1], 1).otherwise(2)

@@ -98,6 +98,12 @@ def model_rows(spark: SparkSession, models: list[RiskModel]) -> DataFrame:
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 
 
+def save_model(spark: SparkSession, fitted: LogisticRegressionModel, exported: RiskModel, folder: str) -> None:
+    """Save the Spark ML model and its model-table row under ``folder``, replacing earlier ones."""
+    fitted.write().overwrite().save(f"{folder}/spark_model")
+    model_rows(spark, [exported]).write.mode("overwrite").parquet(f"{folder}/risk_models")
+
+
 def read_models(spark: SparkSession, folder: str) -> DataFrame:
     """The model table that a training run saved under ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/risk_models")

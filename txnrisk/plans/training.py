@@ -8,15 +8,19 @@ descending training count (ties by name) and each becomes a 0/1 feature.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import score, scorable
+from txnrisk.functions.hashing import fold_of
 from txnrisk.operators import model as model_ops
 from txnrisk.operators import sampling
+from txnrisk.operators.evaluation import auc_by_version, score_versions
 from txnrisk.plans.preparation import PREPARED_ROWS_SQL, prepared_rows
-from txnrisk.session import run_folder
+from txnrisk.session import reliable_checkpoint, run_folder
 from txnrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -24,6 +28,8 @@ log = logging.getLogger(__name__)
 #: Iterations allowed when fitting to convergence (the production fit uses 20).
 CONVERGED_MAX_ITER = 500
 CONVERGED_TOL = 1e-12
+#: Iterations allowed per fit when settings are compared; more change an AUC by less than 0.0001.
+TUNING_MAX_ITER = 100
 
 
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +86,51 @@ def train_risk_model(spark: SparkSession, data_dir: str, output: str | None = No
     finally:
         prepared.unpersist()
     target = output or run_folder(spark, "train_risk_model")
-    fitted.write().overwrite().save(f"{target}/spark_model")
-    model_ops.model_rows(spark, [exported]).write.mode("overwrite").parquet(f"{target}/risk_models")
-    saved = spark.read.parquet(f"{target}/risk_models")
+    model_ops.save_model(spark, fitted, exported, target)
+    saved = model_ops.read_models(spark, target)
     return saved.select("model_version", "type_labels", "feature_names", "coefficients", "intercept",
                         "threshold", "max_iter", "reg_param", "elastic_net_param")
 
 
+#: Regularisation settings tried by ``tune_regularisation``: (reg_param, elastic_net_param).
+SETTINGS = [(r, e) for r in (0.001, 0.01, 0.1) for e in (0.0, 0.8)]
+
+
+def tune_regularisation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Mean AUC of every regularisation setting in three-fold cross-validation on the training rows.
+
+    Folds without fraud, or with nothing else, don't count.  The model is refitted
+    on all training rows with the best setting (ties: the stronger one) and saved
+    under ``output``, by default a new folder under the shared checkpoint folder,
+    where the scorer can load it.
+    """
+    train = reliable_checkpoint(training_split(spark, data_dir).withColumn("fold", fold_of(F.col("line_no"))))
+    labels = model_ops.type_labels(train)  # a type absent from some folds gets weight 0 there
+
+    def fit(rows: DataFrame, count: int, setting: int):
+        reg, elastic = SETTINGS[setting]
+        return model_ops.fit_logistic(rows, labels, max_iter=TUNING_MAX_ITER, reg_param=reg, elastic_net_param=elastic,
+                                      version=setting, rows=count)
+
+    sizes = train.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("isFraud") == 1).alias("fraud")).collect()
+    total = sum(r["n"] for r in sizes)
+    found = [[] for _ in SETTINGS]
+    with ThreadPoolExecutor(len(SETTINGS)) as pool:  # the fits of a fold are independent Spark jobs
+        for fold in (r for r in sizes if 0 < r["fraud"] < r["n"] < total):
+            others = train.where(F.col("fold") != fold["fold"])
+            models = [m for _, m in pool.map(lambda i: fit(others, total - fold["n"], i), range(len(SETTINGS)))]
+            scored = score_versions(train.where(F.col("fold") == fold["fold"]), models)
+            for r in auc_by_version(scored).collect():
+                found[r["model_version"]].append(r["auc"])
+    mean = [sum(a) / len(a) if a else None for a in found]
+    best = max(range(len(SETTINGS)), key=lambda i: (mean[i] or 0.0, SETTINGS[i]))
+    if total:
+        fitted, exported = fit(train, total, best)
+        model_ops.save_model(spark, fitted, replace(exported, model_version=1), output or run_folder(spark, "tune_regularisation"))
+    return spark.createDataFrame([(*s, m, i == best) for i, (s, m) in enumerate(zip(SETTINGS, mean))],
+                                 "reg_param double, elastic_net_param double, mean_auc double, best boolean")
+
+
 def score_holdout(held_out: DataFrame, model) -> DataFrame:
     scored = score(scorable(held_out), model)
     return scored.select("line_no", F.col("isFraud").cast("double").alias("label"), "prediction",

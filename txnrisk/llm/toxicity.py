@@ -162,15 +162,25 @@ def fit_machine(words: list[str], toxic: np.ndarray, landmarks: list[str], penal
     return Subsequences(landmarks).table(root @ w[:-1]).astype(np.float32), float(w[-1])
 
 
+def _same_for_all(toxic: bool) -> ToxicityModel:
+    return ToxicityModel(np.zeros(LETTERS ** ORDER, np.float32), 0.0, 0.0, 3.0 if toxic else -3.0)
+
+
 def train_toxicity(texts: list[str], toxic: list[bool], rounds: int = 4, seed: int = 7) -> ToxicityModel:
-    """Fit a model to whole labelled texts.  With one class only, every text gets that class's share."""
+    """Fit a model to whole labelled texts.
+
+    With one class only, every text counts as of that class.  If no word tells the
+    toxic texts from the others, every text counts as clean.
+    """
     bags = [{re.sub(r"[\W\d_]+", "", w) for w in words_of(t)} - {""} for t in texts]  # as the kernel sees them
     y = np.array(toxic, bool)
     if y.all() or not y.any():
-        return ToxicityModel(np.zeros(LETTERS ** ORDER, np.float32), 0.0, 0.0, 3.0 if len(y) and y.all() else -3.0)
+        return _same_for_all(toxic=len(y) > 0 and y.all())
     rng = np.random.default_rng(seed)
     calibrate = rng.random(len(y)) < 0.25
     vocabulary = sorted(set().union(*bags))
+    if not vocabulary:
+        return _same_for_all(toxic=False)
     number = {w: i for i, w in enumerate(vocabulary)}
     bags = [np.fromiter((number[w] for w in sorted(b)), np.int64, len(b)) for b in bags]
     train = [(b, t) for b, t, c in zip(bags, y, calibrate) if len(b) and not c]
@@ -191,6 +201,8 @@ def train_toxicity(texts: list[str], toxic: list[bool], rounds: int = 4, seed: i
         marks = [w for w, _ in worst.most_common() if whole[w]][:LANDMARKS // 2]
         plain = [w for w in sorted(hard) if whole[w]]
         marks += rng.choice(plain, min(len(plain), LANDMARKS - len(marks)), replace=False).tolist()
+        if not good or not marks:
+            return _same_for_all(toxic=False)
         table, bias = fit_machine([vocabulary[i] for i in rows], np.arange(len(rows)) < len(good), [vocabulary[i] for i in marks])
         score = letters.apply(table) + bias
     top = np.array([score[b].max(initial=NO_WORDS) for b in bags])

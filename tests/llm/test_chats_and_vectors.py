@@ -53,8 +53,8 @@ def test_near_vector_groups_match_all_pairs(spark):
     group = np.arange(len(x))
     for _ in range(20):
         group = np.minimum(group, np.where(near, group, len(x)).min(1))
-    for size in (8000, 70):  # one graph for each label, and several
-        got = {r["vec_id"]: r for r in vector_dedup.near_vector_groups(table, shard_rows=size).collect()}
+    for size, block in ((8000, 8000), (70, 60)):  # one graph and block of queries for each label, and several
+        got = {r["vec_id"]: r for r in vector_dedup.near_vector_groups(table, shard_rows=size, query_rows=block).collect()}
         assert len(got) == len(rows)
         assert [got[i]["n_links"] for i in range(len(x))] == near.sum(1).tolist()
         assert [got[i]["component_id"] for i in range(len(x))] == group.tolist()

@@ -3,7 +3,7 @@
 Equal vectors are searched once.  The others are dealt to shards of bounded size,
 each with a hierarchical graph: a search descends from few nodes with long links
 to all of them, keeping a beam of the best met.  Every vector queries every
-shard of its label.  The beam is widened until a sample compared with a full
+shard of its label, a block of queries in each task.  The beam is widened until a sample compared with a full
 scan shows that no more than a set share of links is missed, and for each vector
 until something in its beam lies below the threshold.
 """
@@ -23,8 +23,8 @@ from txnrisk.operators.components import connected_components
 from txnrisk.session import reliable_checkpoint
 from txnrisk.sources.tables import read_table
 
-#: Vectors of one shard's graph.
-SHARD_ROWS = 8_000
+#: Vectors of one shard's graph, and about the most vectors that query it in one task.
+SHARD_ROWS, QUERY_ROWS = 8_000, 200_000
 #: Links of a node in upper layers; the lowest has twice as many.
 NEIGHBOURS = 12
 #: Least beam; wide enough for most near-duplicate groups.
@@ -188,7 +188,7 @@ def _unit(batch_column) -> np.ndarray:
 
 
 class _Shard:
-    """Members of a shard come first, then all vectors of their label as queries."""
+    """Members of a shard come first, then a block of their label's vectors as queries."""
 
     def __init__(self, least: float):
         self.least, self.members, self.graph = least, [], None
@@ -228,18 +228,18 @@ def _search_shards(least: float, batches):
 
     now, shard = None, None
     for batch in batches:
-        keys = list(zip(*(batch.column(c).to_pylist() for c in ("label", "length", "shard", "asks"))))
+        keys = list(zip(*(batch.column(c).to_pylist() for c in ("label", "length", "shard", "block", "asks"))))
         cuts = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
         for i, j in zip(cuts, cuts[1:]):
             if i == j:
                 continue
             part = batch.slice(i, j - i)
-            if keys[i][:3] != now:
+            if keys[i][:4] != now:
                 if shard and (rest := shard.rest()):
                     yield out(rest)
-                now, shard = keys[i][:3], _Shard(least)
+                now, shard = keys[i][:4], _Shard(least)
             ids, vectors = part.column("id").to_numpy(), _unit(part.column("vector"))
-            if keys[i][3]:
+            if keys[i][4]:
                 yield out(shard.query(ids, vectors))
             else:
                 shard.add(ids, part.column("copies").to_numpy(), vectors)
@@ -248,7 +248,8 @@ def _search_shards(least: float, batches):
 
 
 def near_vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-                       least: float = 0.93, shard_rows: int = SHARD_ROWS) -> DataFrame:
+                       least: float = 0.93, shard_rows: int = SHARD_ROWS,
+                       query_rows: int = QUERY_ROWS) -> DataFrame:
     """Links and groups of vectors with equal labels and a cosine of at least ``least``.
 
     Columns: ``key``, ``n_links`` (other rows linked directly), ``component_id``
@@ -267,13 +268,17 @@ def near_vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "e
     # Within a label, a copy's first row may stand in another class too if keys repeat; classes are numbered anew.
     same = reliable_checkpoint(same.withColumn("id", F.monotonically_increasing_id()))
 
-    shards = same.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / shard_rows).cast("int").alias("shards"))
-    dealt = same.join(shards, "label").select("id", "label", "copies", "vector", F.size("vector").alias("length"), "shards")
-    members = dealt.select("id", "label", "copies", "vector", "length", F.pmod(F.hash("id"), "shards").alias("shard"),
-                           F.lit(False).alias("asks"))
-    queries = dealt.select("id", "label", "copies", "vector", "length", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-                           F.lit(True).alias("asks"))
-    place = ["label", "length", "shard"]
+    # A shard's graph is built anew for every block of queries, so that no task grows with its label.
+    count = F.count(F.lit(1))
+    sizes = same.groupBy("label").agg(F.ceil(count / shard_rows).cast("int").alias("shards"),
+                                      F.ceil(count / query_rows).cast("int").alias("blocks"))
+    dealt = same.join(sizes, "label")
+    shard, block = F.pmod(F.hash("id"), "shards"), F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    each_shard, each_block = (F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("shards", "blocks"))
+    carried = ["id", "label", "copies", "vector", F.size("vector").alias("length")]
+    members = dealt.select(*carried, shard.alias("shard"), each_block.alias("block"), F.lit(False).alias("asks"))
+    queries = dealt.select(*carried, each_shard.alias("shard"), block.alias("block"), F.lit(True).alias("asks"))
+    place = ["label", "length", "shard", "block"]
     found = reliable_checkpoint(members.unionByName(queries).repartition(*place).sortWithinPartitions(*place, "asks")
                                 .mapInArrow(partial(_search_shards, least), "a long, links long, b long"))
     roots = connected_components(found.select("a", "b"))

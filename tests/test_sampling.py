@@ -79,10 +79,9 @@ def test_cleaning_audit_law(spark, sf001):
     assert a["majority_target"] == a["positives"] * 3 // 2
 
 
-def test_smallest_by_hash_descends_levels(spark, monkeypatch):
-    # Force several levels and direct ranking on a small input.
+def test_smallest_by_hash_at_any_cut(spark, monkeypatch):
+    # Short prefixes, so that rows at the cut still share them on a small input.
     monkeypatch.setattr(sampling, "PREFIX_DIGITS", 1)
-    monkeypatch.setattr(sampling, "RANK_DIRECTLY", 3)
     df = spark.range(0, 3000).withColumnRenamed("id", "k").withColumn(
         "h", F.md5(F.concat(F.lit("42:"), F.col("k").cast("string"))))
     want = sorted(range(3000), key=lambda k: hashlib.md5(f"42:{k}".encode()).hexdigest())

@@ -29,72 +29,41 @@ def balance_target(clean: DataFrame, label: str = "isFraud", majority_num: int =
                          (F.col("available") >= target).alias("enough"))
 
 
-#: Hex digits of the hash examined per level of the selection (65,536 buckets).
+#: Hex digits of the hash by which rows are counted at each level (65,536 prefixes).
 PREFIX_DIGITS = 4
-#: A boundary bucket at most this large is ranked directly.
-RANK_DIRECTLY = 100_000
+#: Levels counted before the rows that share the whole prefix are ranked: one in 2^32.
+LEVELS = 2
 
 
-def _digits_for(undecided: int | None) -> int:
-    """Hex digits for the next level: enough that a bucket can be ranked directly."""
-    if undecided is None:
-        return PREFIX_DIGITS
-    digits, buckets = 1, 16
-    while digits < PREFIX_DIGITS and undecided / buckets > RANK_DIRECTLY / 4:
-        digits, buckets = digits + 1, buckets * 16
-    return digits
-
-
-def smallest_by_hash(rows: DataFrame, hash_col: str, key: str, n: int, total: int | None = None) -> DataFrame:
+def smallest_by_hash(rows: DataFrame, hash_col: str, key: str, n: int) -> DataFrame:
     """The ``n`` rows with the smallest (hash, key), exactly, without a global sort.
 
     Hashes are uniform, so counting rows per hash prefix (an aggregation to at
-    most 65,536 small rows) shows which prefixes lie wholly below the cut:
-    those rows are kept as they are.  Only the boundary prefix is examined
-    further, one level of digits at a time, until it is small enough to rank.
-    Each level is one scan of the rows; nothing large is shuffled or reaches
-    the driver.  ``total`` (the number of rows, if known) sizes the first
-    level's prefix.
+    most 65,536 small rows) shows which prefixes lie wholly below the cut: those
+    rows are kept as they are.  The prefix at the cut is counted by its next
+    digits, and the few rows at the cut that still share a prefix are ranked.
+    Each level is one scan; nothing large is shuffled or reaches the driver.
     """
+    if n <= 0:
+        return rows.limit(0)
     h = F.col(hash_col)
-    kept = []
-    remaining = n
-    within = F.lit(True)        # rows still undecided: inside the boundary prefix so far
-    prefix = ""
-    undecided = total
-    while remaining > 0:
-        width = min(32, len(prefix) + _digits_for(undecided))
-        part = F.substring(h, 1, width)
-        counts = (rows.where(within).groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-                  .orderBy("_p").collect())
-        below = 0
+    below, at_cut = F.lit(False), F.lit(True)
+    left = n
+    for level in range(1, LEVELS + 1):
+        part = F.substring(h, 1, level * PREFIX_DIGITS)
+        counts = rows.where(at_cut).groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).orderBy("p").collect()
         cut = None
         for r in counts:
-            if below + r["_n"] >= remaining:
-                cut, size = r["_p"], r["_n"]
+            if r["n"] >= left:
+                cut = r["p"]
                 break
-            below += r["_n"]
+            left -= r["n"]
         if cut is None:
-            raise NotEnoughRowsError(f"only {below} rows to choose {remaining} from")
-        kept.append(rows.where(within & (part < F.lit(cut))))
-        remaining -= below
-        within = within & (part == F.lit(cut))
-        prefix, undecided = cut, size
-        if remaining == size:
-            kept.append(rows.where(within))
-            break
-        if size <= RANK_DIRECTLY or width >= 32:
-            # A small boundary bucket: rank it whole (at most RANK_DIRECTLY rows).
-            order = Window.partitionBy(F.lit(0)).orderBy(h, F.col(key))
-            boundary = rows.where(within).withColumn("_rank", F.row_number().over(order))
-            kept.append(boundary.where(F.col("_rank") <= remaining).drop("_rank"))
-            break
-    if not kept:
-        return rows.limit(0)
-    out = kept[0]
-    for more in kept[1:]:
-        out = out.unionByName(more)
-    return out
+            raise NotEnoughRowsError(f"{left} of {n} rows are missing")
+        below, at_cut = part < F.lit(cut), part == F.lit(cut)
+    order = Window.partitionBy(F.lit(0)).orderBy(h, F.col(key))
+    ranked = rows.where(at_cut).withColumn("_rank", F.row_number().over(order))
+    return rows.where(below).unionByName(ranked.where(F.col("_rank") <= left).drop("_rank"))
 
 
 def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "isFraud",
@@ -117,7 +86,7 @@ def undersample_majority(clean: DataFrame, key: str = "line_no", label: str = "i
     target = int(row["majority_target"])
     positives = clean.where(F.col(label) == 1)
     negatives = clean.where(F.col(label) == 0).withColumn("_h", salted_md5(F.col(key), salt))
-    kept = smallest_by_hash(negatives, "_h", key, target, total=int(row["available"])).drop("_h")
+    kept = smallest_by_hash(negatives, "_h", key, target).drop("_h")
     return positives.unionByName(kept)
 
 

@@ -3,9 +3,10 @@
 Equal vectors are searched once.  The others are dealt to shards of bounded size,
 each with a hierarchical graph: a search descends from few nodes with long links
 to all of them, keeping a beam of the best met.  Every vector queries every
-shard of its label, a block of queries in each task.  The beam is widened until a sample compared with a full
-scan shows that no more than a set share of links is missed, and for each vector
-until something in its beam lies below the threshold.
+shard of its label, a block of queries in each task.  The beam is widened until a
+sample compared with a full scan shows that no more than a set share of links is
+missed.  A vector with more links than its beam holds is compared with its whole
+shard.
 """
 
 from __future__ import annotations
@@ -147,28 +148,26 @@ class SmallWorld:
         return ids, sims
 
     def links(self, queries: np.ndarray, least: float, beam: int):
-        """(query, node) of all pairs found with a cosine of ``least`` or more, each verified in double precision."""
-        pending, n = np.arange(len(queries)), len(self.exact)
-        while len(pending):
-            full = []
-            scan = 4 * beam >= n
-            step = max(1, BLOCK * SHARD_ROWS // max(n, 1)) if not scan else BLOCK
-            for k in range(0, len(pending), step):
-                own = pending[k:k + step]
-                if scan:
-                    row, node = np.nonzero(queries[own] @ self.exact.T >= least)
-                else:
-                    near = queries[own].astype(np.float32)
-                    ids, sims = self._walk(self.layers[-1], near, self._enter(near, self.layers[:-1]), beam)
-                    narrow = sims[:, -1] >= least - 1e-5
-                    full.append(own[narrow])
-                    row, place = np.nonzero((sims >= least - 1e-5) & ~narrow[:, None])
-                    node = ids[row, place]
-                    exact = np.einsum("ij,ij->i", queries[own[row]], self.exact[node]) >= least
-                    row, node = row[exact], node[exact]
-                yield own[row], node
-            pending = np.concatenate(full) if full else pending[:0]
-            beam *= 4
+        """(query, node) of all pairs found with a cosine of ``least`` or more, each verified in double precision.
+
+        Where nothing in a query's beam lies below ``least``, links may have found no
+        place in it, so the query is compared with every node.
+        """
+        n = len(self.exact)
+        step = max(1, BLOCK * SHARD_ROWS // max(n, SHARD_ROWS))
+        for k in range(0, len(queries), step):
+            own = np.arange(k, min(k + step, len(queries)))
+            if 4 * beam < n:
+                near = queries[own].astype(np.float32)
+                ids, sims = self._walk(self.layers[-1], near, self._enter(near, self.layers[:-1]), beam)
+                full = sims[:, -1] >= least - 1e-5
+                row, place = np.nonzero((sims >= least - 1e-5) & ~full[:, None])
+                node = ids[row, place]
+                exact = np.einsum("ij,ij->i", queries[own[row]], self.exact[node]) >= least
+                yield own[row[exact]], node[exact]
+                own = own[full]
+            row, node = np.nonzero(queries[own] @ self.exact.T >= least)
+            yield own[row], node
 
     def audited_beam(self, least: float) -> int:
         """The least beam, doubled from ``BEAM``, that finds enough of a sample's links."""

@@ -117,8 +117,8 @@ class SmallWorld:
         ids, sims = np.full((q, beam), -1, np.int64), np.full((q, beam), -2, np.float32)
         ids[:, 0], sims[:, 0] = start, np.einsum("ij,ij->i", queries, self.vectors[start])
         open_ = ids >= 0
-        seen = np.zeros(q * n, bool)
-        seen[np.arange(q) * n + start] = True
+        seen = np.full(q * n, -1, np.int32)
+        seen[np.arange(q) * n + start] = 0
         active = np.arange(q)
         while len(active):
             # Each query follows the links of its four best open nodes.
@@ -128,8 +128,9 @@ class SmallWorld:
             open_[row, place] = False
             met = links[ids[row, place]]
             flat = (row[:, None] * n + met)[met >= 0]
-            flat = np.unique(flat[~seen[flat]])
-            seen[flat] = True
+            flat = flat[seen[flat] < 0]
+            seen[flat] = place = np.arange(len(flat), dtype=np.int32)
+            flat = flat[seen[flat] == place]  # a node met through several others counts once
             row, node = flat // n, flat % n
             found = np.einsum("ij,ij->i", queries[row], self.vectors[node])
             good = found > sims[row, -1]

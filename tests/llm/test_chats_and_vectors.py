@@ -62,6 +62,17 @@ def test_near_vector_groups_match_all_pairs(spark):
     assert vector_dedup.near_vector_groups(table.limit(0)).count() == 0
 
 
+def test_audit_notices_lost_links_beside_a_large_group():
+    rng = np.random.default_rng(2)
+    pairs = np.repeat(rng.standard_normal((1000, 32)), 2, axis=0)
+    x = np.vstack((np.tile(rng.standard_normal(32), (1000, 1)), pairs)) + 0.01 * rng.standard_normal((3000, 32))
+    graph = vector_dedup.SmallWorld(x / np.linalg.norm(x, axis=1, keepdims=True))
+    assert graph.audited_beam(0.93) == vector_dedup.BEAM
+    for links in graph.layers:
+        links[links >= 1000] = -1  # no search meets a pair any more
+    assert graph.audited_beam(0.93) > vector_dedup.BEAM
+
+
 def test_nearest_vectors_match_a_full_search(spark):
     x, _, table = vectors(spark)
     found = vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=10, shard_rows=250).collect()

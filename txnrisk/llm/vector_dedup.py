@@ -4,8 +4,8 @@ Equal vectors are searched once.  The others are dealt to shards of bounded size
 each with a hierarchical graph: a search descends from few nodes with long links
 to all of them, keeping a beam of the best met.  Every vector queries every
 shard of its label, a block of queries in each task.  The beam is widened until a
-sample compared with a full scan shows that no more than a set share of links is
-missed.  A vector with more links than its beam holds is compared with its whole
+sample compared with a full scan shows that no more than a set share of the links
+left to the beam is missed.  A vector with more links than its beam holds is compared with its whole
 shard.
 """
 
@@ -30,8 +30,10 @@ SHARD_ROWS, QUERY_ROWS = 8_000, 200_000
 NEIGHBOURS = 12
 #: Least beam; wide enough for most near-duplicate groups.
 BEAM = 48
-#: Queries of each audit, and the share of links that they must find.
-AUDITED, RECALL = 64, 0.995
+#: Links that an audit looks for, if the shard has as many, and the share of them to find.
+AUDITED, RECALL = 1000, 0.995
+#: Vectors that an audit draws at once.
+DRAWN = 256
 #: Nodes inserted, or queries searched, at once.
 BLOCK = 1024
 
@@ -148,6 +150,16 @@ class SmallWorld:
             active = active[open_[active].any(1)]
         return ids, sims
 
+    def _by_beam(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, node) of the links found by the graph, and which queries have too many for their beam; theirs are left out."""
+        near = queries.astype(np.float32)
+        ids, sims = self._walk(self.layers[-1], near, self._enter(near, self.layers[:-1]), beam)
+        full = sims[:, -1] >= least - 1e-5
+        row, place = np.nonzero((sims >= least - 1e-5) & ~full[:, None])
+        node = ids[row, place]
+        exact = np.einsum("ij,ij->i", queries[row], self.exact[node]) >= least
+        return row[exact], node[exact], full
+
     def links(self, queries: np.ndarray, least: float, beam: int):
         """(query, node) of all pairs found with a cosine of ``least`` or more, each verified in double precision.
 
@@ -159,26 +171,43 @@ class SmallWorld:
         for k in range(0, len(queries), step):
             own = np.arange(k, min(k + step, len(queries)))
             if 4 * beam < n:
-                near = queries[own].astype(np.float32)
-                ids, sims = self._walk(self.layers[-1], near, self._enter(near, self.layers[:-1]), beam)
-                full = sims[:, -1] >= least - 1e-5
-                row, place = np.nonzero((sims >= least - 1e-5) & ~full[:, None])
-                node = ids[row, place]
-                exact = np.einsum("ij,ij->i", queries[own[row]], self.exact[node]) >= least
-                yield own[row[exact]], node[exact]
+                row, node, full = self._by_beam(queries[own], least, beam)
+                yield own[row], node
                 own = own[full]
             row, node = np.nonzero(queries[own] @ self.exact.T >= least)
             yield own[row], node
 
     def audited_beam(self, least: float) -> int:
         """The least beam, doubled from ``BEAM``, that finds enough of a sample's links."""
-        sample = self.exact[np.linspace(0, len(self.exact) - 1, min(AUDITED, len(self.exact))).astype(int)]
-        there = int((sample @ self.exact.T >= least).sum())
         beam = BEAM
-        while 4 * beam < len(self.exact) and sum(len(a) for a, _ in self.links(sample, least, beam)) < RECALL * there:
+        while 4 * beam < len(self.exact) and not self._finds_enough(least, beam):
             beam *= 2
         return beam
 
+    def _finds_enough(self, least: float, beam: int) -> bool:
+        """Whether ``beam`` finds its share of the links to other vectors that are left to it.
+
+        Vectors are drawn until they have ``AUDITED`` such links or none is left.
+        Those with too many links for the beam don't count, as they are compared
+        with every node.
+        """
+        there = found = 0
+        order = np.random.default_rng(7).permutation(len(self.exact))
+        for k in range(0, len(order), DRAWN):
+            own = order[k:k + DRAWN]
+            linked = self.exact[own] @ self.exact.T >= least
+            linked[np.arange(len(own)), own] = False
+            count = linked.sum(1)
+            own, count = own[count > 0], count[count > 0]
+            if not len(own):
+                continue
+            row, node, full = self._by_beam(self.exact[own], least, beam)
+            there += int(count[~full].sum())
+            found += int((node != own[row]).sum())
+            if there >= AUDITED:
+                break
+        return found >= RECALL * there
+
 
 def _unit(batch_column) -> np.ndarray:
     flat = batch_column.flatten().to_numpy(zero_copy_only=False).astype(float)

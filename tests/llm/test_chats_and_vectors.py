@@ -73,6 +73,16 @@ def test_audit_notices_lost_links_beside_a_large_group():
     assert graph.audited_beam(0.93) > vector_dedup.BEAM
 
 
+def test_each_row_of_a_repeated_key_gets_its_own_neighbours(spark):
+    x = np.random.default_rng(4).standard_normal((80, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame([*rows, rows[0], (0, x[1].tolist())], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") == 0, k=20, shard_rows=30, certainty=1 - 1e-12).collect()
+    want = [[int(i) for i in np.argsort(-(x @ q)) if i != 0][:20] for q in (x[0], x[0], x[1])]
+    for rank in range(20):
+        assert sorted(r["vec_id"] for r in found if r["rank"] == rank + 1) == sorted(w[rank] for w in want)
+
+
 def test_nearest_vectors_match_a_full_search(spark):
     x, _, table = vectors(spark)
     found = vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=10, shard_rows=250).collect()

@@ -92,10 +92,11 @@ def _search_cell(k: int, certainty: float, rows: pd.DataFrame) -> pd.DataFrame:
     vectors = np.stack(rows["vector"].to_numpy()).astype(float)
     ids, asks = rows["id"].to_numpy(), rows["asks"].to_numpy()
     if asks.all() or not asks.any():
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []})
     tree = ProjectedTree(ids[~asks], vectors[~asks])
     found = [tree.search(q, own, k, certainty) for own, q in zip(ids[asks], vectors[asks])]
-    return pd.DataFrame({"query_id": np.repeat(ids[asks], [len(i) for i, _ in found]),
+    count = [len(i) for i, _ in found]
+    return pd.DataFrame({"query": np.repeat(rows["number"].to_numpy()[asks], count), "query_id": np.repeat(ids[asks], count),
                          "vec_id": np.concatenate([i for i, _ in found]), "score": np.concatenate([s for _, s in found])})
 
 
@@ -112,23 +113,24 @@ def nearest_vectors(vectors: DataFrame, asks: Column, key: str = "vec_id", vecto
     probability that a nearer vector would have been met before a search stops.
     Rows whose vector is null, zero or not finite, or whose key is null, take no
     part; vectors of different lengths aren't compared.  A query's own key is
-    no candidate; other repeated rows are candidates each.  With fewer than
-    ``k`` candidates all are returned.
+    no candidate; other repeated rows are candidates each.  If several rows with
+    one key ask, each gets its own ``k`` neighbours, ranked from 1.  With fewer
+    than ``k`` candidates all are returned.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"),
                           F.coalesce(asks, F.lit(False)).alias("asks")).where(comparable(F.col("vector")) & F.col("id").isNotNull())
     total, asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     shards, blocks = max(1, ceil(total / shard_rows)), max(1, ceil(asking / shard_rows))
-    deal = F.monotonically_increasing_id()
+    rows = rows.withColumn("number", F.monotonically_increasing_id())
     length = F.size("vector").alias("length")
     # Every block of queries meets every shard in a task of its own; both are of bounded size.
-    data = rows.select("id", "vector", F.lit(False).alias("asks"), length, (deal % shards).alias("shard"),
+    data = rows.select("id", "number", "vector", F.lit(False).alias("asks"), length, (F.col("number") % shards).alias("shard"),
                        _each(blocks).alias("block"))
-    queries = rows.where("asks").select("id", "vector", "asks", length, _each(shards).alias("shard"),
-                                        (deal % blocks).alias("block"))
+    queries = rows.where("asks").select("id", "number", "vector", "asks", length, _each(shards).alias("shard"),
+                                        (F.col("number") % blocks).alias("block"))
     found = data.unionByName(queries).groupBy("length", "shard", "block").applyInPandas(
-        lambda rows: _search_cell(k, certainty, rows), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        lambda rows: _search_cell(k, certainty, rows), "query long, query_id long, vec_id long, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -35,6 +35,8 @@ PATTERNS = [(0, *rest) for rest in combinations(range(1, SPAN), ORDER - 1)]
 LANDMARKS = 160
 #: Longer words are read in overlapping parts of this many letters.
 PART = 16
+#: A word can be an insult if its share of clean texts is so many times smaller than its share of toxic ones.
+RARER = 10
 #: Words that a worker remembers before it starts afresh.
 MAX_WORDS = 400_000
 #: Texts whose new words are weighed at once.
@@ -186,15 +188,18 @@ def train_toxicity(texts: list[str], toxic: list[bool], rounds: int = 4, seed: i
     train = [(b, t) for b, t, c in zip(bags, y, calibrate) if len(b) and not c]
     seen = {t: np.bincount(np.concatenate([b for b, label in train if label == t] or [np.empty(0, np.int64)]),
                            minlength=len(vocabulary)) for t in (True, False)}
-    score = np.where(seen[False] == 0, seen[True], -seen[False])  # at first: words of toxic texts alone
+    texts_of = {t: sum(label == t for _, label in train) for t in (True, False)}
+    # What makes a text toxic is far rarer in clean texts, where a wrong label or a quotation may put it.
+    telling = seen[True] * max(1, texts_of[False]) > RARER * seen[False] * texts_of[True]
+    score = np.where(telling, seen[True], -seen[False])  # at first: telling words by their number
     letters = Subsequences(vocabulary)
-    clean = np.flatnonzero(seen[False])
+    clean = np.flatnonzero((seen[False] > 0) & ~telling)
     whole = [len(w) <= PART for w in vocabulary]  # landmarks aren't read in parts
     for _ in range(rounds):
-        # A word that clean texts use as well can't be what makes a text toxic.
-        own = [b[seen[False][b] == 0] for b, t in train if t]
+        own = [b[telling[b]] for b, t in train if t]
         worst = Counter(int(b[np.argmax(score[b])]) for b in own if len(b))
-        hard = {int(i) for b, t in train if not t for i in b[np.argsort(-score[b])[:3]]}
+        others = [b[~telling[b]] for b, t in train if not t]
+        hard = {int(i) for b in others for i in b[np.argsort(-score[b])[:3]]}
         hard |= set(rng.choice(clean, min(len(clean), 3000), replace=False).tolist())
         good = list(worst)
         rows = good + sorted(hard)

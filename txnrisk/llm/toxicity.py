@@ -231,7 +231,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, most_toxi
     """Texts and labels to train on: at most so many of each class, those with the smallest hash of doc_id.
 
     ``learn`` says which doc_ids may be used; longer texts aren't, so that the
-    sample's size is bounded.  A document with several labels is toxic if one says so.
+    sample's size is bounded.  A document with several labels is toxic if one says so;
+    of one with several texts, the first in order is used.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & learn).groupBy("doc_id").agg(
         (F.max("toxic") > 0).alias("toxic"))
@@ -239,7 +240,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, most_toxi
     chosen = known.where("toxic").orderBy(order).limit(most_toxic).unionByName(
         known.where("not toxic").orderBy(order).limit(most_clean))
     rows = docs.select("doc_id", "text").where(F.length("text") <= most_chars).join(F.broadcast(chosen), "doc_id")
-    found = sorted({(r["doc_id"], r["text"], r["toxic"]) for r in rows.collect()})
+    one = rows.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
+    found = sorted((r["doc_id"], r["text"], r["toxic"]) for r in one.collect())
     return [t for _, t, _ in found], [t for _, _, t in found]
 
 

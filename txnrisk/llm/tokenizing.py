@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -17,6 +20,8 @@ from pyspark.sql import SparkSession
 MAX_PIECES = 400_000
 #: Longer texts are encoded in stretches of about this many characters.
 STRETCH_CHARS = 1_000_000
+#: White space of so many characters is more than the cutting expression takes at once.
+LONG_SPACE = re.compile(r"\s{100000}")
 #: Texts are encoded in groups of about this many bytes.
 GROUP_BYTES = 2_000_000
 #: How byte-level vocabularies cut a text before merging bytes.
@@ -104,6 +109,7 @@ class ByteLevelEncoder:
     def __init__(self, definition: bytes):
         import tiktoken
 
+        self.definition = definition
         made = json.loads(definition)
         if made["pre_tokenizer"]["type"] != "ByteLevel" or made["normalizer"] or made["pre_tokenizer"]["add_prefix_space"]:
             raise ValueError("not a plain byte-level vocabulary")
@@ -114,12 +120,28 @@ class ByteLevelEncoder:
         special = {t["content"]: t["id"] for t in made["added_tokens"]}
         ranks = {bytes(map(byte.__getitem__, t)): i for t, i in made["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        #: Bytes of each id's token.
+        self.sizes = np.zeros(self.encoding.n_vocab, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
 
-    def ids(self, text: str) -> array:
-        """Ids of the whole text; the vocabulary's special strings in it give their own ids."""
+    def ids(self, text: str, special: bool = True) -> array:
+        """Ids of the whole text; the vocabulary's special strings in it give their own ids if ``special``."""
+        encode = partial(self.encoding.encode, allowed_special="all") if special else self.encoding.encode_ordinary
         if len(text) <= STRETCH_CHARS:
-            return array("I", self.encoding.encode(text, allowed_special="all"))
-        return array("I", chain.from_iterable(self.encoding.encode(s, allowed_special="all") for s in stretches(text)))
+            return array("I", self._slowly(text, special) if _has_long_space(text) else encode(text))
+        return array("I", chain.from_iterable(self._slowly(s, special) if _has_long_space(s) else encode(s) for s in stretches(text)))
+
+    def _slowly(self, text: str, special: bool) -> list[int]:
+        """Ids by the vocabulary's own library, which takes white space of any length."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_buffer(self.definition)
+        tokenizer.encode_special_tokens = not special
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _has_long_space(text: str) -> bool:
+    return len(text) >= 100_000 and LONG_SPACE.search(text) is not None
 
 
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str = "text",

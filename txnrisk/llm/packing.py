@@ -85,15 +85,17 @@ class WindowPacker:
         self.window += 1
 
     def settle(self, last: bool = False) -> None:
-        """Fill open windows up by cutting documents, fullest first.
+        """Fill the fuller half of the open windows up by cutting documents; with ``last`` all of them.
 
         What remains stays open, or with ``last`` goes to windows whose lengths
         are powers of two, which need no padding.
         """
-        pieces = [p for level in sorted(self.open, reverse=True) for w in self.open[level] for p in w]
-        self.open.clear()
-        self.levels[:] = 0
-        self.n_open = 0
+        pieces, stay = [], 0 if last else self.n_open // 2
+        for level in sorted(self.open, reverse=True):
+            while self.open[level] and self.n_open > stay:
+                pieces.extend(self.open[level].pop())
+                self.levels[level] -= 1
+                self.n_open -= 1
         left = sum(len(p[2]) // 4 for p in pieces)
         window, room = [], self._next_size(left, last)
         for key, start, ids, total in pieces:
@@ -108,7 +110,8 @@ class WindowPacker:
         if window:
             fill = sum(len(p[2]) // 4 for p in window)
             self.open[fill].append(window)
-            self.levels[fill] = self.n_open = 1
+            self.levels[fill] += 1
+            self.n_open += 1
 
     def _next_size(self, left: int, last: bool) -> int:
         return 1 << (left.bit_length() - 1) if last and 0 < left < self.size else self.size

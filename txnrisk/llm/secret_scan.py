@@ -38,6 +38,8 @@ RULES = [
 ]
 #: Kinds that the summary of a document counts, in order.
 BASE_KINDS = ["assign", "access", "hex"]
+#: Matches whose spans are gathered together; longer arrays would be copied at every match.
+BLOCK = 200
 #: Most different strings that a part of an expression is expanded to.
 MOST_STRINGS = 64
 
@@ -147,8 +149,20 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
         found = F.when(F.length(m["part"]) >= rule.min_chars, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), found.alias("spans"))
 
+    def block(state, some):
+        part = F.aggregate(some, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+        return _once(part, lambda p: F.struct(p["at"].alias("at"), F.concat(state["blocks"], F.array(p["spans"])).alias("blocks")))
+
     zipped = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), part.alias("part"))
-    return F.aggregate(zipped, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), step)["spans"]
+    starts = lambda z: F.sequence(F.lit(1), F.greatest(F.size(z), F.lit(1)), F.lit(BLOCK))
+    blocks = _once(zipped, lambda z: F.transform(starts(z), lambda k: F.slice(z, k, F.lit(BLOCK))))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.slice(F.array(none), 1, 0).alias("blocks"))
+    return F.flatten(F.aggregate(blocks, start, block)["blocks"])
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once for all its uses."""
+    return F.transform(F.array(value), use)[0]
 
 
 def find_secrets(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES) -> DataFrame:

@@ -56,6 +56,8 @@ def test_odd_payloads(spark):
         b' "newbalanceDest": 1, "timestamp": 5, "transaction_id": "a"}',
         b'{"step": 1, "amount": -Infinity, "oldbalanceOrg": 1, "newbalanceOrig": 1, "oldbalanceDest": 1,'
         b' "newbalanceDest": 1, "timestamp": 5, "transaction_id": "a"}',
+        # Text after the object, some of it closing an array that the object might be put into.
+        *[msg() + more for more in (b" \n", b" junk", b"{}", b",{}]", b",{}] junk", b",null]", b"]", b',{"step": -7}]', b",[1", b'],[{"step": 1}')],
         msg()[:40], b"[1, 2]", b'"text"', b"null", b"", None, b'{"step": 1\xff\xfe}', b"   ",
         msg(amount=1e300), msg(amount=12345678901234567890.5), msg(step=-4), msg(amount=-0.0),
         msg(newbalanceDest=0.0), msg(oldbalanceOrg=-0),

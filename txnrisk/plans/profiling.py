@@ -166,7 +166,7 @@ FROM p ORDER BY payee_rank LIMIT 50
 
 VELOCITY_FEATURES_SQL = f"""
 WITH c AS ({DEDUP_KEEP_FIRST_SQL}),
-h AS (SELECT nameOrig, step, count(*) AS n, sum(CAST(amount AS DECIMAL(38, 12))) AS a FROM c GROUP BY ALL),
+h AS (SELECT nameOrig, step, count(*) AS n, sum(TRY_CAST(amount AS DECIMAL(38, 12))) AS a FROM c GROUP BY ALL),
 w AS (SELECT nameOrig, step, sum(n) OVER earlier AS n, sum(a) OVER earlier AS a FROM h
       WINDOW earlier AS (PARTITION BY nameOrig ORDER BY step RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING))
 SELECT line_no, CAST(coalesce(n, 0) AS BIGINT) AS sender_count,

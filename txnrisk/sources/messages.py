@@ -70,13 +70,17 @@ def parse_payload(value: Column) -> Column:
     """The payload as text parsed into a struct of variants, or null if it isn't exactly one JSON object.
 
     The parser stops at the end of an object and overlooks what follows.  So the
-    payload is parsed as the first of two array elements: with text after it, or
-    another object, the array is malformed or has more than two.
+    payload is parsed as the first of two array elements, and the second must come
+    back as written.  It holds the payload's hash, so no payload can close the array
+    with a second element of its own.
     """
-    both = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit(',{"step": -7}]')),
+    mark = F.xxhash64(value)
+    both = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit(',{"step":'), mark.cast("string"), F.lit("}]")),
                        f"array<struct<{_PARSE_SCHEMA.replace('` ', '`: ')}>>", _PARSE_OPTIONS)
     # The lambda's argument is the parsed array, which is thereby parsed once.
-    return F.get(F.transform(F.array(both), lambda found: F.when(F.size(found) == 2, F.get(found, F.lit(0)))), F.lit(0))
+    return F.get(F.transform(F.array(both), lambda found: F.when(
+        (F.size(found) == 2) & (F.try_variant_get(F.get(found, F.lit(1))["step"], "$", "bigint") == mark),
+        F.get(found, F.lit(0)))), F.lit(0))
 
 
 def field_kinds(parsed: str = "_msg") -> dict[str, Column]:

@@ -29,9 +29,13 @@ def has_rows(df: DataFrame) -> bool:
     return not df.isEmpty()
 
 
-def working_set(scored: DataFrame, size: int = WORKING_SET_SIZE) -> DataFrame:
-    """The ``size`` rows with the greatest transaction_id, repeats kept."""
-    return scored.select(*SCORED_COLUMNS).orderBy(F.col("transaction_id").desc()).limit(size)
+def working_set(scored: DataFrame, size: int = WORKING_SET_SIZE, ties: list[str] = ()) -> DataFrame:
+    """The ``size`` rows with the greatest transaction_id, repeats kept.
+
+    Here and below, columns named in ``ties`` decide between equal IDs, the smallest
+    first, and stay in the result.
+    """
+    return scored.select(*SCORED_COLUMNS, *ties).orderBy(F.desc("transaction_id"), *ties).limit(size)
 
 
 def distinct_transactions(scored: DataFrame) -> DataFrame:
@@ -96,24 +100,24 @@ def fraud_by_type(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def top_fraud_alerts(rows: DataFrame, k: int = 20) -> DataFrame:
+def top_fraud_alerts(rows: DataFrame, k: int = 20, ties: list[str] = ()) -> DataFrame:
     """The k flagged rows with the highest probability, ties by greater ID."""
-    order = [F.col("fraud_probability").desc(), F.col("transaction_id").desc()]
+    order = [F.col("fraud_probability").desc(), F.col("transaction_id").desc(), *ties]
     top = rows.where(flagged()).orderBy(*order).limit(k)
     # At most k rows remain, so ranking them in one window is cheap.
     rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int")
-    return top.select(rank.alias("alert_rank"), "transaction_id", "type", "amount", "fraud_probability")
+    return top.select(rank.alias("alert_rank"), "transaction_id", "type", "amount", "fraud_probability", *ties)
 
 
-def probability_series(rows: DataFrame, k: int = 500) -> DataFrame:
+def probability_series(rows: DataFrame, k: int = 500, ties: list[str] = ()) -> DataFrame:
     """The k greatest-ID rows with probability, prediction, amount and type."""
-    return (rows.orderBy(F.col("transaction_id").desc()).limit(k)
-            .select("transaction_id", "fraud_probability", "prediction", "amount", "type"))
+    return (rows.orderBy(F.desc("transaction_id"), *ties).limit(k)
+            .select("transaction_id", "fraud_probability", "prediction", "amount", "type", *ties))
 
 
-def raw_preview(scored: DataFrame, k: int = 100) -> DataFrame:
+def raw_preview(scored: DataFrame, k: int = 100, ties: list[str] = ()) -> DataFrame:
     """The first k rows in working-set order (greatest IDs first)."""
-    return scored.select(*SCORED_COLUMNS).orderBy(F.col("transaction_id").desc()).limit(k)
+    return working_set(scored, k, ties)
 
 
 def format_kpi_text(kpis: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -175,7 +179,16 @@ DASHBOARD_ITEMS = {
 KPIS = ["total_transactions", "fraud_detected", "fraud_rate", "fraud_volume"]
 
 
-def dashboard_table(reports: dict[str, DataFrame]) -> DataFrame:
+def dashboard_reports(snapshot: DataFrame, as_of: Column | None = None, ties: list[str] = ()) -> dict[str, DataFrame]:
+    """Every dashboard report of one working set, by name."""
+    kpis = dashboard_kpis(snapshot)
+    return {"dashboard_kpis": kpis, "format_kpi_text": format_kpi_text(kpis, as_of),
+            "type_distribution": type_distribution(snapshot), "fraud_by_type": fraud_by_type(snapshot),
+            "top_fraud_alerts": top_fraud_alerts(snapshot, ties=ties), "probability_series": probability_series(snapshot, ties=ties),
+            "raw_preview": raw_preview(snapshot, ties=ties)}
+
+
+def dashboard_table(reports: dict[str, DataFrame], ties: list[str] = ()) -> DataFrame:
     """All dashboard reports as rows (report, position, item, value).
 
     ``reports`` has the headline figures as ``dashboard_kpis`` and the reports of
@@ -184,8 +197,9 @@ def dashboard_table(reports: dict[str, DataFrame]) -> DataFrame:
     stack = ", ".join(f"{i + 1}, '{k}', CAST({k} AS double)" for i, k in enumerate(KPIS))
     out = reports["dashboard_kpis"].select(F.lit("kpis").alias("report"), F.expr(f"stack({len(KPIS)}, {stack}) AS (position, item, value)"))
     for name, (item, value, order) in DASHBOARD_ITEMS.items():
-        rows = reports[name].select(F.lit(name).alias("report"), F.col(item).alias("item"), F.col(value).cast("double").alias("value"))
-        position = F.expr(f"row_number() OVER (PARTITION BY report ORDER BY {order})")
+        own = [c for c in ties if c in reports[name].columns]
+        rows = reports[name].select(F.lit(name).alias("report"), F.col(item).alias("item"), F.col(value).cast("double").alias("value"), *own)
+        position = F.expr(f"row_number() OVER (PARTITION BY report ORDER BY {', '.join([order, *own])})")
         out = out.unionByName(rows.select("report", position.alias("position"), "item", "value"))
     return out
 

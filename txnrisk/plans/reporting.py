@@ -122,17 +122,12 @@ def refresh_reports(scored: DataFrame, output: str, as_of: Column | None = None)
     written to ``<output>/<report>``.  Call it on demand or from a streaming
     ``foreachBatch`` after each append.  Returns report name -> folder.
     """
-    snapshot = reliable_checkpoint(reports.working_set(scored))
-    kpis = reports.dashboard_kpis(snapshot)
-    built = {
-        "dashboard_kpis": kpis,
-        "format_kpi_text": reports.format_kpi_text(kpis, as_of),
-        "type_distribution": reports.type_distribution(snapshot),
-        "fraud_by_type": reports.fraud_by_type(snapshot),
-        "top_fraud_alerts": reports.top_fraud_alerts(snapshot),
-        "probability_series": reports.probability_series(snapshot),
-        "raw_preview": reports.raw_preview(snapshot),
-    }
+    built = reports.dashboard_reports(reliable_checkpoint(reports.working_set(scored)), as_of)
+    return write_reports(built, output)
+
+
+def write_reports(built: dict[str, DataFrame], output: str) -> dict[str, str]:
+    """Write reports to ``<output>/<report>``, replacing earlier ones; returns report name -> folder."""
     for name, df in built.items():
         df.write.mode("overwrite").parquet(f"{output}/{name}")
     return {name: f"{output}/{name}" for name in built}

@@ -14,14 +14,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.features import score, scorable
+from txnrisk.functions.features import RiskModel, score, scorable
 from txnrisk.functions.hashing import fold_of
 from txnrisk.operators import model as model_ops
 from txnrisk.operators import sampling
 from txnrisk.operators.evaluation import auc_by_version, score_versions
+from txnrisk.operators.pipeline_model import apply_model, fit_pipeline, load_pipeline, pipeline_parameters, save_pipeline
 from txnrisk.plans.preparation import PREPARED_ROWS_SQL, prepared_rows
 from txnrisk.session import reliable_checkpoint, run_folder
-from txnrisk.sources.tables import read_table
+from txnrisk.sources.sinks import write_batch
+from txnrisk.sources.tables import read_table, stream_table
+from txnrisk.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
 
@@ -71,9 +74,9 @@ def train_risk_model(spark: SparkSession, data_dir: str, output: str | None = No
     """The production training job; returns the saved model as a model-table row.
 
     Fits on the training split with at most 20 iterations, logs ten held-out
-    predictions, and saves both the Spark ML model and the model-table row
-    under ``output`` (default: a new folder under the shared checkpoint
-    folder), overwriting, so the scorer can load either.
+    predictions, and saves the Spark ML model, the model-table row and the
+    pipeline that the scorer loads under ``output`` (default: a new folder under
+    the shared checkpoint folder), overwriting.
     """
     prepared = prepared_rows(spark, data_dir).cache()
     try:
@@ -87,6 +90,7 @@ def train_risk_model(spark: SparkSession, data_dir: str, output: str | None = No
         prepared.unpersist()
     target = output or run_folder(spark, "train_risk_model")
     model_ops.save_model(spark, fitted, exported, target)
+    save_pipeline(exported, target)
     saved = model_ops.read_models(spark, target)
     return saved.select("model_version", "type_labels", "feature_names", "coefficients", "intercept",
                         "threshold", "max_iter", "reg_param", "elastic_net_param")
@@ -126,11 +130,39 @@ def tune_regularisation(spark: SparkSession, data_dir: str, output: str | None =
     best = max(range(len(SETTINGS)), key=lambda i: (mean[i] or 0.0, SETTINGS[i]))
     if total:
         fitted, exported = fit(train, total, best)
-        model_ops.save_model(spark, fitted, replace(exported, model_version=1), output or run_folder(spark, "tune_regularisation"))
+        target = output or run_folder(spark, "tune_regularisation")
+        model_ops.save_model(spark, fitted, replace(exported, model_version=1), target)
+        save_pipeline(exported, target)
     return spark.createDataFrame([(*s, m, i == best) for i, (s, m) in enumerate(zip(SETTINGS, mean))],
                                  "reg_param double, elastic_net_param double, mean_auc double, best boolean")
 
 
+def promote_best_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """AUC of every saved version and of a newly trained one on held-out rows; the best is saved whole.
+
+    The new model's version follows the highest saved one.  Ties go to the higher
+    version.  ``output`` (default: a new folder under the shared checkpoint folder)
+    gets the promoted model as the ``pipeline`` that the scorer loads, the held-out
+    rows it scores once loaded (``held_out``), and all of txn_raw scored by it as a
+    stream (``scored``, which goes on where an earlier run stopped).
+    """
+    target = output or run_folder(spark, "promote_best_model")
+    prepared = reliable_checkpoint(prepared_rows(spark, data_dir))
+    held_out = sampling.held_out_rows(prepared)
+    versions = {r["model_version"]: RiskModel.from_row(r) for r in model_table(spark, data_dir).collect()}  # a row per version
+    new = max(versions, default=0) + 1
+    versions[new] = pipeline_parameters(fit_pipeline(sampling.training_rows(prepared)), new)
+    auc = {r["model_version"]: r["auc"] for r in auc_by_version(score_versions(held_out, list(versions.values()))).collect()}
+    best = max(versions, key=lambda v: (-1.0 if auc.get(v) is None else auc[v], v))
+    save_pipeline(versions[best], target)
+
+    loaded = load_pipeline(target)
+    apply_model(held_out, loaded).write.mode("overwrite").parquet(f"{target}/held_out")
+    run_stream(apply_model(stream_table(spark, data_dir, "txn_raw"), loaded), f"{target}/checkpoint",
+               lambda rows, batch: write_batch(rows, f"{target}/scored", batch))
+    return spark.createDataFrame([(v, auc.get(v), v == best) for v in versions], "model_version long, auc double, promoted boolean")
+
+
 def score_holdout(held_out: DataFrame, model) -> DataFrame:
     scored = score(scorable(held_out), model)
     return scored.select("line_no", F.col("isFraud").cast("double").alias("label"), "prediction",

@@ -15,6 +15,7 @@ from txnrisk.functions.money import cents, exact_sum
 from txnrisk.operators.model import load_model
 from txnrisk.plans import messages as message_jobs
 from txnrisk.sources import messages
+from txnrisk.sources.sinks import read_batches
 from txnrisk.streaming import replay, scoring_stream, stream_reports
 
 
@@ -46,6 +47,21 @@ def test_replay_restart_resumes_without_loss_or_repeat(spark, data_root, scratch
     _same(replay.read_replayed(spark, scratch), table)
 
 
+def test_replay_takes_rows_however_far_apart_their_keys_lie(spark, scratch):
+    rows = [(1, "a"), (10**12, "b"), (None, "c"), (5, "d"), (5, "e"), (5, "f"), (7, "g")]
+    table = spark.createDataFrame(rows, "line_no long, x string")
+    replay.finish_replay(*replay.start_replay(table, f"{scratch}/one", 10))
+    assert {r["batch_id"] for r in read_batches(spark, f"{scratch}/one/rows").collect()} == {0}
+    replay.finish_replay(*replay.start_replay(table, f"{scratch}/few", 1))
+    chunks = {}
+    for r in read_batches(spark, f"{scratch}/few/rows").collect():
+        chunks.setdefault(r["batch_id"], []).append(r["x"])
+    assert [sorted(chunks[i]) for i in sorted(chunks)] == [["a", "c"], ["d", "e", "f"], ["g"], ["b"]]
+    empty = table.limit(0)
+    replay.finish_replay(*replay.start_replay(empty, f"{scratch}/none"))
+    assert replay.read_replayed(spark, f"{scratch}/none").count() == 0
+
+
 def test_replay_job(spark, data_root):
     data = f"{data_root}/sf0.001"
     _same(replay.replay_table_as_stream(spark, data, rows_per_trigger=500),

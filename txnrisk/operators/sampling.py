@@ -7,7 +7,7 @@ recomputes exactly the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.hashing import UNDERSAMPLE_SALT, is_training_row, salted_md5
@@ -104,6 +104,30 @@ def chosen_rows(raw: DataFrame, chosen: DataFrame, key: str = "line_no", label:
                                            .select(*raw.columns)))
 
 
+def content_key(df: DataFrame) -> Column:
+    """A hash of all of a row's values, for tables without a row key."""
+    return F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}))
+
+
+def with_row_keys(df: DataFrame, name: str = "row_key") -> DataFrame:
+    """Rows with a unique key that follows from their values alone.
+
+    Equal rows are counted and numbered, so however often one repeats, nothing
+    large meets in one task.
+    """
+    same = df.groupBy(content_key(df).alias("_hash")).agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*df.columns)).alias("_row"))
+    each = same.select("_hash", "_row", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_i"))
+    return each.select("_row.*", F.concat_ws(":", "_hash", "_i").alias(name))
+
+
+def with_roles(clean: DataFrame, key: str, label: str = "isFraud") -> DataFrame:
+    """Add ``role``: 'train' or 'test' for the rows that ``undersample_majority`` chooses, else 'unused'."""
+    chosen = undersample_majority(clean.select(key, label), key=key, label=label, materialize=False)
+    last = chosen.where(F.col(label) == 0).agg(F.max(salted_md5(F.col(key), UNDERSAMPLE_SALT))).first()[0]
+    used = (F.col(label) == 1) | ((F.col(label) == 0) & (salted_md5(F.col(key), UNDERSAMPLE_SALT) <= F.lit(last or "")))
+    return clean.withColumn("role", F.when(used & is_training_row(F.col(key)), "train").when(used, "test").otherwise("unused"))
+
+
 def with_split(df: DataFrame, key: str = "line_no") -> DataFrame:
     """Add ``split``: 'train' for about 80% of keys by salted md5, else 'test'."""
     return df.withColumn("split", F.when(is_training_row(F.col(key)), F.lit("train")).otherwise(F.lit("test")))

@@ -12,11 +12,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnrisk.operators import cleaning, sampling
 from txnrisk.schemas import RAW_COLUMNS, RAW_SCHEMA
 from txnrisk.session import reliable_checkpoint, run_folder
-from txnrisk.sources.csv_files import CSV_OPTIONS, write_csv
+from txnrisk.sources.csv_files import CSV_OPTIONS, read_transactions_csv, write_csv
 from txnrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -127,6 +128,23 @@ def prepare_training_set(spark: SparkSession, data_dir: str, output: str | None
     return read_training_table(spark, target)
 
 
+def prepare_csv_files(spark: SparkSession, files: str, output: str | None = None) -> DataFrame:
+    """Clean, rebalance and split labelled transactions straight from CSV files without a row key.
+
+    The first copy of a transaction is that of the first file by name, and the
+    first line in it.  Returns every cleaned row with its role: 'train', 'test' or
+    'unused'.  A role follows from the row's values, so it doesn't depend on how lines
+    are divided among files or tasks.  The used rows are written as the training table
+    to ``output`` (default: a new folder under the shared checkpoint folder).
+    """
+    rows = read_transactions_csv(spark, files, T.StructType(RAW_SCHEMA.fields[1:]), position="_place")
+    clean = cleaning.dedup_keep_first(cleaning.drop_null_rows(rows), order="_place").drop("_place")
+    roles = sampling.with_roles(reliable_checkpoint(clean.withColumn("_key", sampling.content_key(clean))), "_key").drop("_key")
+    write_csv(roles.where("role <> 'unused'").select(*[c for c in TRAINING_COLUMNS if c in clean.columns]),
+              output or run_folder(spark, "prepare_csv_files"))
+    return roles.select(*[c for c in TRAINING_COLUMNS if c in clean.columns], "role")
+
+
 def read_training_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a training table written by ``prepare_training_set``."""
     return spark.read.options(**CSV_OPTIONS).schema(TRAINING_SCHEMA).csv(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.ordered import totals_before
-from txnrisk.schemas import DEDUP_KEYS, RAW_COLUMNS, TRANSACTION_COLUMNS
+from txnrisk.schemas import DEDUP_KEYS, TRANSACTION_COLUMNS
 from txnrisk.session import reliable_checkpoint, run_folder
 from txnrisk.sources import csv_uploads
 from txnrisk.sources.tables import read_table, table_path
@@ -43,6 +43,11 @@ def csv_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_uploads.reject_summary(parsed_uploads(spark, data_dir))
 
 
+def infer_upload_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest type of every column of each CSV upload; a number column with text cells is spoilt."""
+    return csv_uploads.upload_column_types(read_table(spark, data_dir, "txn_csv_lines"))
+
+
 def merge_uploads_into_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the uploaded transactions that txn_raw lacks, numbered on from its last line.
 
@@ -65,5 +70,5 @@ def merge_uploads_into_ledger(spark: SparkSession, data_dir: str, output: str |
         (F.col("n_before") + F.lit(last + 1)).alias("line_no"), "line_id", *TRANSACTION_COLUMNS)
     numbered.write.mode("overwrite").parquet(f"{target}/new_rows")
     added = spark.read.parquet(f"{target}/new_rows")
-    ledger.select(*RAW_COLUMNS).unionByName(added.drop("line_id")).write.mode("overwrite").parquet(table_path(target, "txn_raw"))
+    ledger.unionByName(added.drop("line_id"), allowMissingColumns=True).write.mode("overwrite").parquet(table_path(target, "txn_raw"))
     return added

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from txnrisk.functions.columns import with_computed
 from txnrisk.schemas import RAW_SCHEMA
+from txnrisk.sources.type_inference import DECIMAL, WHOLE, cell_type, type_name
 
 #: Cell texts read as missing values.
 NULL_TOKENS = ["", "NA", "NULL", "nan", "NaN", "null", "N/A", "None"]
@@ -44,8 +45,6 @@ BOM = "﻿"
 _FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
 #: What stands between a field's quotes, and after them.
 _QUOTED = r'(?s)\A"((?:[^"]++|"")*+)(?:"(.*))?\z'
-_WHOLE = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 REJECT_REASONS = ["field_count", "bad_value"]
 
@@ -63,44 +62,78 @@ def split_fields(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_PATTERN), 1)
 
 
-def unquote(cell: Column) -> Column:
+def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.regexp_extract(cell, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    value = F.when(cell.startswith('"'), F.concat(inner, F.regexp_extract(cell, _QUOTED, 2))).otherwise(cell)
+    return F.when(cell.startswith('"'), F.concat(inner, F.regexp_extract(cell, _QUOTED, 2))).otherwise(cell)
+
+
+def unquote(cell: Column) -> Column:
+    value = _unquoted(cell)
     return F.when(value.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
 
 def _typed(cell: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, bad) for one cell text."""
     if isinstance(dtype, T.IntegerType):
-        value = F.when(cell.rlike(_WHOLE), cell.try_cast("int"))
+        value = F.when(cell.rlike(WHOLE), cell.try_cast("int"))
     elif isinstance(dtype, T.DoubleType):
-        value = F.when(cell.rlike(_DECIMAL), cell.try_cast("double"))
+        value = F.when(cell.rlike(DECIMAL), cell.try_cast("double"))
     else:
         return cell, F.lit(False)
     return value, cell.isNotNull() & value.isNull()
 
 
-def parse_upload_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line: typed columns, or nulls and a reject reason.
+def _file_headers(text: DataFrame) -> DataFrame:
+    """Each file's header line and its number."""
+    return (text.groupBy("file_name")
+            .agg(F.min_by("_text", "line_no").alias("_header"), F.min("line_no").alias("_header_no"))
+            .select("file_name", "_header_no", _strip_bom(F.col("_header")).alias("_header")))
 
-    Input columns: ``line_id``, ``file_name``, ``line_no``, ``line``.  Output:
-    ``line_id``, ``file_name``, ``line_no``, the eleven transaction columns,
-    ``reject_reason`` and, for rejected lines, the ``line`` itself.
-    """
-    text = lines.select("line_id", "file_name", "line_no", _strip_cr(F.col("line")).alias("_text"))
-    headers = (text.groupBy("file_name")
-               .agg(F.min_by("_text", "line_no").alias("_header"), F.min("line_no").alias("_header_no"))
-               .select("file_name", "_header_no", _strip_bom(F.col("_header")).alias("_header")))
-    paired = text.join(headers, "file_name")
+
+def _line_text(lines: DataFrame) -> DataFrame:
+    return lines.select("line_id", "file_name", "line_no", _strip_cr(F.col("line")).alias("_text"))
+
+
+def split_upload_lines(lines: DataFrame) -> DataFrame:
+    """Each data line with its cells (``_cells``) and those of its file's header (``_names``)."""
+    text = _line_text(lines)
+    paired = text.join(_file_headers(text), "file_name")
     data = paired.where((F.col("line_no") != F.col("_header_no"))
                         & (F.col("_text") != F.lit(""))
                         & (_strip_bom(F.col("_text")) != F.col("_header")))
     data = with_computed(data.select("line_id", "file_name", "line_no", "_header", "_text"), "_split", F.struct(
         F.transform(split_fields(F.col("_header")), unquote).alias("names"),
         F.transform(split_fields(F.col("_text")), unquote).alias("cells")))
-    data = data.select("line_id", "file_name", "line_no", "_text", F.col("_split.names").alias("_names"),
+    return data.select("line_id", "file_name", "line_no", "_text", F.col("_split.names").alias("_names"),
                        F.col("_split.cells").alias("_cells"))
 
+
+def upload_column_types(lines: DataFrame) -> DataFrame:
+    """The narrowest type of every column of each file, with its cells and those that are no numbers.
+
+    Lines whose field count differs from their header's are left out.  A column
+    without cells is text.
+    """
+    columns = _file_headers(_line_text(lines)).select(
+        "file_name", F.posexplode(F.transform(split_fields(F.col("_header")), _unquoted)).alias("pos", "column_name"))
+    cells = split_upload_lines(lines).where(F.size("_cells") == F.size("_names")).select("file_name", F.posexplode("_cells").alias("pos", "cell"))
+    types = cells.select("file_name", "pos", cell_type(F.col("cell")).alias("type"))
+    found = types.groupBy("file_name", "pos").agg(F.max("type").alias("type"), F.count("type").alias("cells"),
+                                                  F.count_if(F.col("type") == 3).alias("text_cells"))
+    return columns.join(found, ["file_name", "pos"], "left").select(
+        "file_name", (F.col("pos") + 1).alias("column_position"), "column_name", type_name(F.col("type")).alias("inferred_type"),
+        F.coalesce("cells", F.lit(0)).alias("cells"), F.coalesce("text_cells", F.lit(0)).alias("text_cells"))
+
+
+def parse_upload_lines(lines: DataFrame) -> DataFrame:
+    """One row per data line: typed columns, or nulls and a reject reason.
+
+    Input columns: ``line_id``, ``file_name``, ``line_no``, ``line``.  Output:
+    ``line_id``, ``file_name``, ``line_no``, the eleven transaction columns,
+    ``reject_reason`` and, for rejected lines, the ``line`` itself.
+    """
+    data = split_upload_lines(lines)
+
     # Stage the cell texts, then type them, so each step stays small enough
     # for whole-stage code generation.
     cells = data.select(

@@ -8,6 +8,8 @@ drawn by its combination's probability.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +18,12 @@ from pyspark.sql import functions as F
 from txnrisk.session import reliable_checkpoint, run_folder
 from txnrisk.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 #: Stands for values without a target of their own, and for null.
 OTHER = "(other)"
+#: Share of all tokens by which a target may be missed without a word.
+GAP = 0.001
 #: Most combinations of categories that are fitted in the driver.
 DRIVER_CELLS = 100_000
 #: Weights of categories, or a power: each category then weighs its tokens to that power.
@@ -48,9 +54,15 @@ def rake(tokens: np.ndarray, cells: list[tuple], targets: list[Target], share: f
             p = np.minimum(1.0, p * factor[group])
         if np.abs(p - before).max(initial=0) < tolerance:
             break
+    _report_gap(max((np.abs(np.bincount(group, p * tokens) - aim).max(initial=0) for group, aim in aims), default=0), tokens.sum())
     return p
 
 
+def _report_gap(gap: float, total: float) -> None:
+    if gap > GAP * total:
+        log.warning("a target is missed by %.2g of all tokens", gap / total)
+
+
 def rake_table(cells: DataFrame, targets: list[Target], share: float,
                rounds: int = 500, tolerance: float = 1e-6) -> DataFrame:
     """``rake`` for any number of cells: ``cells`` (_c0, _c1, ..., n) with their probability ``_p``.
@@ -87,6 +99,9 @@ def rake_table(cells: DataFrame, targets: list[Target], share: float,
             fitted = spark.read.schema(scaled.schema).parquet(f"{folder}/{step}")
         if fitted.agg(F.max(F.abs(F.col("_p") - F.col("_before")))).first()[0] < tolerance:
             break
+    for k, aim in enumerate(aims):
+        kept = fitted.groupBy(f"_c{k}").agg(F.sum(F.col("_p") * F.col("n")).alias("kept"))
+        _report_gap(kept.join(aim, f"_c{k}").agg(F.max(F.abs(F.col("kept") - F.col("aim")))).first()[0] or 0, total)
     return fitted.drop("_before")
 
 

@@ -39,8 +39,8 @@ PART = 16
 RARER = 10
 #: Words that a worker remembers before it starts afresh.
 MAX_WORDS = 400_000
-#: Texts whose new words are weighed at once.
-TEXTS = 500
+#: New words are weighed at once for texts of about so many characters.
+CHARS = 2_000_000
 #: Single letters with white space between them.
 SPELLED = re.compile(r"(?<!\S)(?:\S\s+){2,}\S(?!\S)")
 
@@ -251,8 +251,9 @@ _known: dict[tuple, dict[str, float]] = {}
 def _scores(model: ToxicityModel, texts: pd.Series) -> pd.Series:
     known = _known.setdefault((model.bias, model.slope, model.offset), {})
     out = []
-    for k in range(0, len(texts), TEXTS):
-        bags = [words_of(t or "") for t in texts[k:k + TEXTS]]
+    held = np.cumsum(texts.str.len().fillna(0)) // CHARS  # a new group after so many characters
+    for _, group in texts.groupby(held.to_numpy(), sort=False):
+        bags = [words_of(t or "") for t in group]
         if len(known) > MAX_WORDS:
             known.clear()
         new = list(set().union(*bags).difference(known))

@@ -152,9 +152,9 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     smaller hash; rows that repeat key and text count as one document, and come back
     each.  Other columns are ignored.
     """
-    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("t"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.hash(text).alias("t"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    hashes = f"key {kind}, t long, hash long"
+    hashes = f"key {kind}, t int, hash long"
 
     def with_hashes(left: DataFrame, found: DataFrame, name: str) -> DataFrame:
         """``left`` with the list of hashes found for each document."""

@@ -55,6 +55,10 @@ def test_repeated_rows_and_missing_keys(docs_of):
     assert sorted(((r["doc_id"] or 0), r["text"]) for r in got) == [(0, long), (4, ""), (4, ""), (5, "x")]
     got = drop_repeated_passages(docs_of([long, long, long + " x"], ids=[4, 4, 5])).collect()
     assert sorted((r["doc_id"], r["text"]) for r in got) == [(4, long), (4, long), (5, "x")]
+    # Different texts with one key, and copies of each under later keys.
+    other = long.replace("29", "x")
+    got = drop_repeated_passages(docs_of([long, other, long, other], ids=[4, 4, 5, 6])).collect()
+    assert sorted((r["doc_id"], len(r["text"].split())) for r in got) == [(4, 1), (4, 30), (5, 0), (6, 0)]
     assert drop_repeated_passages(docs_of([])).collect() == []
 
 

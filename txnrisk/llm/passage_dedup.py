@@ -1,9 +1,10 @@
 """Removing passages that an earlier document already holds.
 
 Every window of consecutive words gets a Rabin-Karp hash, and Spark finds the
-first document holding each.  Most windows occur once, so they are first sifted
-by anchors: the smallest hash of a few words inside a window.  Equal windows have
-equal anchors, so a window whose anchor no other document has needs no counting.
+first document holding each.  Most windows occur in one text, so they are first
+sifted by anchors: the smallest hash of a few words inside a window.  Equal windows
+have equal anchors, so a window whose anchor no other text has needs no counting.
+Of equal texts only the first is compared with others; its copies repeat it whole.
 Windows that an earlier place holds merge into the longest intervals to remove.
 """
 
@@ -93,28 +94,25 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repeatable(windows: _Windows, batch: pa.RecordBatch) -> np.ndarray:
-    """Which windows have an anchor that another document has, too."""
+    """Which windows have an anchor that another text has, too."""
     return ~np.isin(windows.anchor, _flat(batch.column("lone"))[0])
 
 
-def _emit(batch: pa.RecordBatch, rows: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    at = pa.array(rows)
-    return pa.RecordBatch.from_arrays([batch.column("key").take(at), batch.column("t").take(at), pa.array(values.view(np.int64))],
-                                      names=["key", "t", "hash"])
-
-
 def _anchors(size: int, batches):
     for batch in by_bytes(batches):
         windows = _Windows(batch.column("text").to_pylist(), size)
         new = windows.changes()
-        yield _emit(batch, windows.row[new], windows.anchor[new])
+        yield pa.RecordBatch.from_arrays([batch.column("t").take(pa.array(windows.row[new])), pa.array(windows.anchor[new].view(np.int64))],
+                                         names=["t", "hash"])
 
 
 def _candidates(size: int, batches):
     for batch in by_bytes(batches):
         windows = _Windows(batch.column("text").to_pylist(), size)
         some = _repeatable(windows, batch)
-        yield _emit(batch, windows.row[some], windows.hash[some])
+        at = pa.array(windows.row[some])
+        yield pa.RecordBatch.from_arrays([batch.column("key").take(at), batch.column("t").take(at), pa.array(windows.hash[some].view(np.int64))],
+                                         names=["key", "t", "hash"])
 
 
 def _cut(size: int, batches):
@@ -125,6 +123,7 @@ def _cut(size: int, batches):
         again[np.unique(mine, return_index=True)[1]] = False
         first, rows = _flat(batch.column("first"))
         again |= _repeatable(windows, batch) & ~np.isin(mine, windows.own(first, rows))
+        again |= batch.column("copied").to_numpy(zero_copy_only=False)[windows.row]
         edge = np.zeros(int(windows.ends[-1]) + 1, np.int64)
         np.add.at(edge, windows.start[again], 1)
         np.subtract.at(edge, windows.start[again] + size, 1)
@@ -152,21 +151,23 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     smaller hash; rows that repeat key and text count as one document, and come back
     each.  Other columns are ignored.
     """
-    rows = docs.select(F.col(key).alias("key"), F.hash(text).alias("t"), F.col(text).alias("text"))
+    # Two hashes tell texts apart; the first alone finds what belongs to a text.
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("t"), F.xxhash64(F.lit(1), text).alias("u"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    hashes = f"key {kind}, t int, hash long"
-
-    def with_hashes(left: DataFrame, found: DataFrame, name: str) -> DataFrame:
-        """``left`` with the list of hashes found for each document."""
-        lists = found.groupBy(F.col("key").alias("k"), F.col("t").alias("u")).agg(F.collect_list("hash").alias(name))
-        return left.join(lists, left["key"].eqNullSafe(lists["k"]) & (left["t"] == lists["u"]), "left").drop("k", "u")
-
-    lone = rows.mapInArrow(partial(_anchors, size), hashes).groupBy("hash").agg(
-        F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("t").alias("t")).where("n = 1")
-    sifted = with_hashes(rows, lone, "lone")
-    first = sifted.mapInArrow(partial(_candidates, size), hashes).groupBy("hash").agg(
-        F.min(F.struct("key", "t")).alias("f")).select("f.*", "hash")
-    cut = with_hashes(sifted, first, "first").mapInArrow(
+
+    def with_lists(left: DataFrame, found: DataFrame, column: str, name: str) -> DataFrame:
+        """``left`` with the list of what was found for each text."""
+        return left.join(found.groupBy("t").agg(F.collect_list(column).alias(name)), "t", "left")
+
+    lone = rows.select("t", "text").mapInArrow(partial(_anchors, size), "t long, hash long").groupBy("hash").agg(
+        F.min("t").alias("t"), F.max("t").alias("last")).where("t = last")
+    copies = rows.groupBy("t", "u").agg(F.min(F.struct("key")).alias("k")).select("t", F.struct("u", "k.key").alias("owner"))
+    owner = F.filter("owners", lambda o: o["u"] == F.col("u"))[0]["key"]
+    sifted = with_lists(with_lists(rows, lone, "hash", "lone"), copies, "owner", "owners").select(
+        "key", "t", "text", "lone", (~owner.eqNullSafe(F.col("key"))).alias("copied"))
+    first = sifted.where("NOT copied").select("key", "t", "text", "lone").mapInArrow(
+        partial(_candidates, size), f"key {kind}, t long, hash long").groupBy("hash").agg(F.min(F.struct("key", "t")).alias("f")).select("f.t", "hash")
+    cut = with_lists(sifted, first, "hash", "first").mapInArrow(
         partial(_cut, size), f"key {kind}, text string, n_words long, removed array<struct<start: long, end: long>>")
     return cut.withColumnRenamed("key", key).withColumnRenamed("text", text)
 

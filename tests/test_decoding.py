@@ -152,3 +152,14 @@ def test_ingest_writes_typed_and_quarantine(spark, sf001, scratch):
     assert quarantine.where("reject_reason IS NULL").count() == 0
     summary = {(r["file_name"], r["reject_reason"]): r["lines"] for r in uploads.csv_reject_summary(spark, sf001).collect()}
     assert sum(summary.values()) == quarantine.count()
+
+
+def test_the_first_invalid_message_can_stop_the_job(spark, sf001):
+    rows = pq.read_table(f"{sf001}/txn_messages.parquet", columns=["record_id", "value"]).to_pylist()
+    valid = [(r["record_id"], r["value"]) for r in rows if decode_message(r["value"])[0] is None][:50]
+    strict = lambda records: messages.decode_messages(spark.createDataFrame(records, "record_id bigint, value binary"), on_invalid="error")
+    assert strict(valid).where("reject_reason IS NULL").count() == 50
+    with pytest.raises(Exception, match="invalid message 77 bad_json"):
+        strict([*valid, (77, b"{")]).collect()
+    with pytest.raises(Exception, match="invalid message 78 empty"):
+        messages.valid_messages(strict([*valid, (78, None)])).select("amount").collect()

@@ -19,17 +19,18 @@ import sys
 
 from txnrisk.plans import evaluation, messages, preparation, profiling, reporting, training, uploads
 from txnrisk.session import build_session
-from txnrisk.streaming import replay, scoring_stream, stream_reports
+from txnrisk.streaming import live_dashboard, replay, scoring_stream, stream_reports
 
 JOBS = {
     fn.__name__: fn for fn in [
-        uploads.ingest_csv_uploads, uploads.csv_reject_summary,
+        uploads.ingest_csv_uploads, uploads.csv_reject_summary, uploads.infer_upload_types, uploads.merge_uploads_into_ledger,
         preparation.prepare_training_set, preparation.table_shape, preparation.class_distribution,
         preparation.null_counts, preparation.drop_null_rows, preparation.dedup_keep_first,
         preparation.cleaning_audit, preparation.balance_target, preparation.undersample_majority,
-        preparation.train_test_split,
+        preparation.train_test_split, preparation.prepare_csv_files,
         training.train_risk_model, training.index_type_categories, training.assemble_feature_vectors,
         training.fit_logistic_model, training.score_holdout_split, training.holdout_prediction_preview,
+        training.tune_regularisation, training.promote_best_model,
         evaluation.score_transaction_table, evaluation.evaluate_model_confusion, evaluation.model_roc_auc,
         evaluation.threshold_sweep, evaluation.compare_model_versions, evaluation.model_drift_by_step,
         messages.publish_transaction_messages, messages.decode_messages, messages.reject_reason_counts,
@@ -37,15 +38,18 @@ JOBS = {
         messages.approx_distinct_transactions,
         scoring_stream.score_message_stream, scoring_stream.upsert_scored_sink, replay.replay_table_as_stream,
         stream_reports.stream_dedup_transactions, stream_reports.stream_running_kpis,
-        stream_reports.stream_hourly_flagged, stream_reports.stream_type_mix,
+        stream_reports.stream_hourly_flagged, stream_reports.stream_type_mix, live_dashboard.live_dashboard,
+        scoring_stream.retrain_and_score_stream, scoring_stream.recover_rejected_messages,
         reporting.working_set, reporting.dashboard_kpis, reporting.fraud_kpis_total, reporting.type_distribution,
         reporting.fraud_by_type, reporting.top_fraud_alerts, reporting.probability_series, reporting.raw_preview,
         reporting.format_kpi_text, reporting.flagged_transactions, reporting.fraud_kpis_by_step,
         reporting.daily_alert_rate, reporting.top_alerts_per_type, reporting.scored_table_validation,
         reporting.scored_vs_labels_join, reporting.probability_histogram, reporting.approx_probability_quantiles,
+        reporting.refresh_dashboard, reporting.calibrate_live_scores,
         profiling.fraud_rate_by_type, profiling.balance_error_features, profiling.balance_error_profile,
         profiling.amount_stats_by_type, profiling.approx_distinct_senders_by_type, profiling.top_fraud_payees,
         profiling.sender_velocity, profiling.payee_fan_in, profiling.velocity_features,
+        profiling.fraud_rings, profiling.feature_drift,
     ]
 }
 

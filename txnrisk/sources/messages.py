@@ -87,12 +87,16 @@ def field_kinds(parsed: str = "_msg") -> dict[str, Column]:
     return {c: F.schema_of_variant(F.col(f"{parsed}.{c}")) for c in MESSAGE_COLUMNS}
 
 
-def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str] | None = None,
+                    on_invalid: str = "reject") -> DataFrame:
     """Decode each record into the nine typed message fields or a reject reason.
 
     ``keep`` lists record columns carried through (default: ``record_id`` if
-    present).  Rejected records have null fields.
+    present).  Rejected records have null fields; with ``on_invalid="error"`` the
+    first of them stops the job instead, which names the record and the reason.
     """
+    if on_invalid not in ("reject", "error"):
+        raise ValueError(f"on_invalid is 'reject' or 'error', not {on_invalid!r}")
     if keep is None:
         keep = [c for c in ("record_id",) if c in records.columns]
     staged = records.select(*keep, F.col(value_col).alias("_value"))
@@ -127,6 +131,9 @@ def decode_messages(records: DataFrame, value_col: str = "value", keep: list[str
               .when(missing, F.lit("missing_field"))
               .when(bad_type, F.lit("bad_type"))
               .when(not_finite, F.lit("not_finite")))
+    if on_invalid == "error":
+        named = F.concat_ws(" ", F.lit("invalid message"), *[F.col(c).cast("string") for c in keep if c == "record_id"], reason)
+        reason = F.when(reason.isNotNull(), F.raise_error(named)).otherwise(F.lit(None).cast("string"))
     staged = staged.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
 

@@ -19,7 +19,7 @@ import sys
 
 from txnrisk.plans import evaluation, messages, preparation, profiling, reporting, training, uploads
 from txnrisk.session import build_session
-from txnrisk.streaming import live_dashboard, replay, scoring_stream, stream_reports
+from txnrisk.streaming import fraud_feedback, live_dashboard, replay, scoring_stream, stream_reports
 
 JOBS = {
     fn.__name__: fn for fn in [
@@ -49,7 +49,8 @@ JOBS = {
         profiling.fraud_rate_by_type, profiling.balance_error_features, profiling.balance_error_profile,
         profiling.amount_stats_by_type, profiling.approx_distinct_senders_by_type, profiling.top_fraud_payees,
         profiling.sender_velocity, profiling.payee_fan_in, profiling.velocity_features,
-        profiling.fraud_rings, profiling.feature_drift,
+        profiling.fraud_rings, profiling.feature_drift, profiling.account_risk,
+        fraud_feedback.screen_live_payments, fraud_feedback.stream_wrong_decisions,
     ]
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators import profiles
+from txnrisk.operators import network_risk, profiles
 from txnrisk.plans.messages import decoded_records
 from txnrisk.plans.preparation import DEDUP_KEEP_FIRST_SQL, cleaned_table, raw_table
 from txnrisk.schemas import MONEY_COLUMNS
@@ -53,6 +53,11 @@ def payee_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.payee_fan_in(cleaned_table(spark, data_dir, ["nameDest", "nameOrig", "isFraud"]))
 
 
+def account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of every account of the cleaned table, spread from labelled fraud along payments."""
+    return network_risk.account_risk(cleaned_table(spark, data_dir, ["nameOrig", "nameDest", "isFraud"]))
+
+
 def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned transaction, its sender's transactions and their amount in the 24 steps before."""
     return profiles.velocity_features(cleaned_table(spark, data_dir, ["nameOrig"]))

@@ -83,6 +83,14 @@ def parse_payload(value: Column) -> Column:
         F.get(found, F.lit(0)))), F.lit(0))
 
 
+def text_field(value: Column, name: str) -> Column:
+    """A further field of a valid message, if it is a JSON string; else null."""
+    parsed = F.from_json(value.cast("string"), f"struct<`{name}`: variant>", {"allowNonNumericNumbers": "true"})
+    field = F.transform(F.array(parsed[name]), lambda found: F.when(
+        F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string")))
+    return F.get(field, F.lit(0))
+
+
 def field_kinds(parsed: str = "_msg") -> dict[str, Column]:
     return {c: F.schema_of_variant(F.col(f"{parsed}.{c}")) for c in MESSAGE_COLUMNS}
 

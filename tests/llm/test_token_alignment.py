@@ -1,10 +1,14 @@
 """Token alignment against comparing the byte ranges of all tokens."""
 
+import tracemalloc
 from bisect import bisect_right
 from collections import Counter
 
+import pyarrow as pa
+
+from txnrisk.llm import token_alignment
 from txnrisk.llm.token_alignment import align_tokenizers, document_token_alignment
-from txnrisk.llm.tokenizing import tokenizer_file
+from txnrisk.llm.tokenizing import ByteLevelEncoder, tokenizer_file
 from txnrisk.sources.tables import read_table
 
 FILES = [tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")]
@@ -85,3 +89,18 @@ def test_stored_documents(spark, sf001):
     docs = {r["doc_id"]: r["text"] for r in read_table(spark, sf001, "documents").collect()}
     assert sorted(r["doc_id"] for r in found) == sorted(docs)
     assert all((r["groups_sha256"] == "") == (r["n_a"] == 0) and r["n_links"] >= max(r["n_a"], r["n_b"]) >= r["n_groups"] for r in found)
+
+
+def test_many_distinct_words_are_aligned_in_little_memory():
+    """Made-up words, none of which repeats."""
+    encoders = [kind(open(path, "rb").read()) for kind, path in zip((ByteLevelEncoder, token_alignment.PieceEncoder), FILES)]
+    chunk = token_alignment._Chunk()
+    chunk.add(pa.array([1]), [" ".join(f"w{i * 7919:x}" for i in range(100_000))])
+    chunk.aligned(0, *encoders)
+    tracemalloc.start()
+    try:
+        chunk.aligned(0, *encoders)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1000 * 100_000

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ from txnrisk.sources.tables import read_table
 
 #: A chunk holds about so many bytes of text.
 CHUNK_BYTES = 8_000_000
+#: Distinct pieces are aligned in groups of about so many characters, since aligning takes some hundred bytes for each.
+GROUP_CHARS = 250_000
 #: A single space between two characters that are no spaces.
 CUT = re.compile(r" (?<=\S )(?=\S)")
 #: Chunk numbers of a task start at its number times this.
@@ -90,6 +92,14 @@ def align_pieces(pieces: list[str], encoder: ByteLevelEncoder, other: PieceEncod
             "groups": _joined(written, n_a + n_b)}
 
 
+def align_in_groups(pieces: list[str], encoder: ByteLevelEncoder, other: PieceEncoder) -> dict:
+    """``align_pieces`` of any number of pieces, in little memory."""
+    group = np.cumsum([len(p) + 1 for p in pieces]) // GROUP_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(pieces)]
+    found = [align_pieces(pieces[i:j], encoder, other) for i, j in pairwise(cuts)]
+    return {c: (pa.concat_arrays if c == "groups" else np.concatenate)([f[c] for f in found]) for c in found[0]}
+
+
 _written_ids: list[pa.Array] = []
 
 
@@ -146,7 +156,7 @@ class _Chunk:
             self.bytes += len(text or "")
 
     def aligned(self, number: int, encoder: ByteLevelEncoder, other: PieceEncoder) -> pa.RecordBatch:
-        found = align_pieces(list(self.index), encoder, other)
+        found = align_in_groups(list(self.index), encoder, other)
         lengths, order = np.array(self.lengths), np.concatenate(self.order)
         whole = _sums(~found["fits"][order], lengths) == 0
         order = order[np.repeat(whole, lengths)]
@@ -177,24 +187,19 @@ def _align(shared, other, batches):
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
-def _count_links(batches):
-    """One row per text of each chunk, from its pieces and the corpus-wide counts of its pairs."""
-    for batch in batches:
-        for i in range(len(batch)):
-            texts, order, links, pieces = (_unpacked(batch.column(c)[i]) for c in ("texts", "order", "links", "pieces"))
-            known = batch.column("known")[i].values
-            link = links.column("pair").to_numpy()
-            of_piece = {c: pieces.column(c).to_numpy() for c in COUNTS[:4]}
-            for name, field in (("n_best", "best"), ("count_sum", "total")):
-                values = known.field(field).to_numpy(zero_copy_only=False).astype(np.int64)[link] if len(link) else link.astype(np.int64)
-                of_piece[name] = _sums(values, of_piece["n_links"])
-            place, lengths = order.column("piece").to_numpy(), texts.column("length").to_numpy()
-            groups = _joined(pieces.column("groups").take(order.column("piece")), lengths)
-            for k in range(0, len(lengths), 1000):
-                some = pa.array([g[:-1] for g in groups[k:k + 1000].to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [texts.column("key")[k:k + 1000], *[pa.array(_sums(of_piece[c][place], lengths)[k:k + 1000]) for c in COUNTS], some],
-                    names=["key", *COUNTS, "groups"])
+def _count_links(chunk: pa.Table, known: pa.Table) -> pa.Table:
+    """One row per text of a chunk, from its pieces and the corpus-wide counts of its pairs."""
+    texts, order, links, pieces = (_unpacked(chunk.column(c)[0]) for c in ("texts", "order", "links", "pieces"))
+    link, at = links.column("pair").to_numpy(), known.column("pos").to_numpy()
+    of_piece = {c: pieces.column(c).to_numpy() for c in COUNTS[:4]}
+    for name, field in (("n_best", "best"), ("count_sum", "total")):
+        values = np.zeros(len(at), np.int64)
+        values[at] = known.column(field).to_numpy()
+        of_piece[name] = _sums(values[link], of_piece["n_links"])
+    place, lengths = order.column("piece").to_numpy(), texts.column("length").to_numpy()
+    groups = _joined(pieces.column("groups").take(order.column("piece")), lengths)
+    written = [pa.array([g[:-1] for g in groups[k:k + 1000].to_pylist()], pa.string()) for k in range(0, len(lengths), 1000)]
+    return pa.table({"key": texts.column("key"), **{c: _sums(of_piece[c][place], lengths) for c in COUNTS}, "groups": pa.chunked_array(written)})
 
 
 def align_tokenizers(docs: DataFrame, tokenizer: str, other: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -221,11 +226,11 @@ def align_tokenizers(docs: DataFrame, tokenizer: str, other: str, key: str = "do
     totals = held.groupBy("pair").agg(F.sum("linked").alias("total"))
     most = F.max("total").over(Window.partitionBy(F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))))  # a vocabulary bounds a partition
     totals = totals.withColumn("best", F.col("total") == most)
-    known = held.join(totals, "pair").groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("pos", "total", "best"))).alias("known"))
-    counted = chunks.drop("pairs", "linked").join(known, "chunk", "left").withColumn(
-        "known", F.coalesce("known", F.expr("cast(array() as array<struct<pos: int, total: bigint, best: boolean>>)")))
+    known = held.join(totals, "pair").select(F.col("chunk").alias("of"), "pos", "total", "best")
     kind = rows.schema["key"].dataType.simpleString()
-    return counted.mapInArrow(_count_links, f"key {kind}, {', '.join(f'{c} long' for c in COUNTS)}, groups string").withColumnRenamed("key", key)
+    counted = chunks.drop("pairs", "linked").groupBy("chunk").cogroup(known.groupBy("of")).applyInArrow(
+        _count_links, f"key {kind}, {', '.join(f'{c} long' for c in COUNTS)}, groups string")
+    return counted.withColumnRenamed("key", key)
 
 
 def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

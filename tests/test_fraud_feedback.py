@@ -10,6 +10,7 @@ import pytest
 from compare import assert_same
 from pyspark.sql import functions as F
 
+from txnrisk.operators import network_risk
 from txnrisk.operators.network_risk import account_risk
 from txnrisk.plans.messages import decoded_records
 from txnrisk.plans.preparation import cleaned_table
@@ -50,6 +51,21 @@ def test_account_risk_of_made_up_payments(spark):
     assert clean.agg(F.max("risk")).first()[0] == 0 and account_risk(table.limit(0)).count() == 0
 
 
+def test_account_risk_over_several_blocks_stores_few_steps(spark, monkeypatch):
+    """Made-up payments; a step that stored its risks, or shuffled all payments again, would cost as much as the whole table."""
+    rng = random.Random(5)
+    rows = [(f"p{rng.randrange(80)}", f"p{rng.randrange(80)}", int(rng.random() < 0.05)) for _ in range(150)]
+    rows += [("hub", f"p{i}", i % 2) for i in range(60)] + [(f"q{i}", "hub", 0) for i in range(60)] + [("hub", "hub", 1)]
+    stored, store = [], network_risk.reliable_checkpoint
+    monkeypatch.setattr(network_risk, "reliable_checkpoint", lambda df: stored.append(store(df)) or stored[-1])
+    monkeypatch.setattr(network_risk, "BLOCK_ROWS", 70, raising=False)
+    got = {r["account"]: r for r in account_risk(spark.createDataFrame(rows, "nameOrig string, nameDest string, isFraud int")).collect()}
+    want = solved_risk(rows)
+    assert got.keys() == want.keys() and (got["hub"]["all_rows"], got["hub"]["fraud_rows"]) == (121, 31)
+    assert all(got[a]["risk"] == pytest.approx(w, rel=1e-6, abs=1e-12) for a, w in want.items())
+    assert len(stored) < 8
+
+
 def test_text_field(spark):
     texts = ['{"a": "x", "nameDest": "C1"}', '{"nameDest": 5}', '{"nameDest": null}', '{"a": NaN}', '{"nameDest": "", "b": NaN}',
              '{"namedest": "C1"}', '{"nameDest": {"nameDest": "C1"}}', '{"nameDest": "2024-01-01"}']

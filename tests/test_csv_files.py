@@ -9,7 +9,7 @@ import pytest
 from reference_parsers import NULL_TOKENS
 from txnrisk.operators import sampling
 from txnrisk.plans import preparation, uploads
-from txnrisk.sources.csv_files import read_transactions_csv, write_csv
+from txnrisk.sources.csv_files import files_by_header, read_transactions_csv, write_csv
 
 
 def plain_type(cells):
@@ -91,6 +91,38 @@ def test_roles_do_not_depend_on_how_lines_are_divided(spark, sf001, scratch):
 NULL_TOKENS_OF_TEXT = sorted(NULL_TOKENS)
 
 
+def test_more_files_are_cleaned_in_more_partitions(spark, scratch, monkeypatch):
+    """A fixed number would make each partition, and its task's memory, grow with the files.  Made-up transactions, a third of them fraud."""
+    write_csv(spark.range(0, 12000, 1, 6).selectExpr(
+        "int(id) AS step", "'PAYMENT' AS type", "double(id) AS amount", "concat('C', id) AS nameOrig", "2D AS oldbalanceOrg", "1D AS newbalanceOrig",
+        "'M1' AS nameDest", "0D AS oldbalanceDest", "0D AS newbalanceDest", "int(id % 3 = 0) AS isFraud", "0 AS isFlaggedFraud"), scratch)
+    checkpoint, parts = preparation.reliable_checkpoint, []
+    monkeypatch.setattr(preparation, "reliable_checkpoint", lambda df: (parts.append(df.rdd.getNumPartitions()), checkpoint(df))[1])
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "0",
+                "spark.sql.files.maxPartitionBytes": "50k"}  # less than a file, so that each task reads one
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        preparation.prepare_csv_files(spark, scratch, f"{scratch}/out")
+        assert parts == [24] and spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_finding_headers_sorts_no_lines(spark, scratch, monkeypatch):
+    for name, text in {"a": "n,x\n1,2\n", "b": "x,n\n0,0\n", "c": "n,x\n0,0\n", "d": ""}.items():
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write(text)
+    frame, plans = type(spark.range(1)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), collect(df))[1])
+    found = [[f[-5:] for f in files] for files in files_by_header(spark, scratch)]
+    assert found == [["a.csv", "c.csv"], ["b.csv"]]
+    assert len(plans) == 1 and "Aggregate" in plans[0] and "SortAggregate" not in plans[0]
+
+
 def test_row_keys_are_unique_and_follow_from_values(spark):
     rows = [(1, 0.0, "a"), (1, -0.0, "a"), (1, float("nan"), None), (1, None, None), *[(2, 1.5, "hot")] * 50]
     df = spark.createDataFrame(rows, "step int, amount double, type string")

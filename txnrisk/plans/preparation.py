@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from txnrisk.operators import cleaning, sampling
 from txnrisk.schemas import RAW_COLUMNS, RAW_SCHEMA
-from txnrisk.session import reliable_checkpoint, run_folder
+from txnrisk.session import reliable_checkpoint, run_folder, shuffle_partitions_for
 from txnrisk.sources.csv_files import CSV_OPTIONS, read_transactions_csv, write_csv
 from txnrisk.sources.tables import read_table
 
@@ -139,7 +139,9 @@ def prepare_csv_files(spark: SparkSession, files: str, output: str | None = None
     """
     rows = read_transactions_csv(spark, files, T.StructType(RAW_SCHEMA.fields[1:]), position="_place")
     clean = cleaning.dedup_keep_first(cleaning.drop_null_rows(rows), order="_place").drop("_place")
-    roles = sampling.with_roles(reliable_checkpoint(clean.withColumn("_key", sampling.content_key(clean))), "_key").drop("_key")
+    with shuffle_partitions_for(rows):
+        keyed = reliable_checkpoint(clean.withColumn("_key", sampling.content_key(clean)))
+    roles = sampling.with_roles(keyed, "_key").drop("_key")
     write_csv(roles.where("role <> 'unused'").select(*[c for c in TRAINING_COLUMNS if c in clean.columns]),
               output or run_folder(spark, "prepare_csv_files"))
     return roles.select(*[c for c in TRAINING_COLUMNS if c in clean.columns], "role")

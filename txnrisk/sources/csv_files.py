@@ -24,11 +24,15 @@ CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrai
 
 
 def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files under ``path``, those with the same first line together."""
+    """The files under ``path``, those with the same first line together.
+
+    The first line's place is found before its text, so that no task has to sort lines.
+    """
     lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
                                          F.col("_metadata.file_block_start").alias("start"),
                                          F.monotonically_increasing_id().alias("at"))
-    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    places = lines.where("start = 0").groupBy("file").agg(F.min("at").alias("at"))
+    first = lines.join(F.broadcast(places), ["file", "at"]).select("file", F.col("value").alias("header"))
     return [sorted(map(unquote, r["files"])) for r in
             first.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()]
 

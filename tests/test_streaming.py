@@ -62,6 +62,20 @@ def test_replay_takes_rows_however_far_apart_their_keys_lie(spark, scratch):
     assert replay.read_replayed(spark, f"{scratch}/none").count() == 0
 
 
+def test_replay_reads_each_row_once_however_many_chunks(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(number):
+        reads.add(1)
+        return number
+
+    table = spark.range(40).select(F.col("id").alias("line_no"), F.udf(seen, "long")("id").alias("x"))
+    table = table.withColumn("x", F.col("x") + F.floor(F.rand()))  # a filter can't pass a random column
+    replay.finish_replay(*replay.start_replay(table, scratch, 10))
+    assert sorted((r["line_no"], r["x"]) for r in replay.read_replayed(spark, scratch).collect()) == [(i, i) for i in range(40)]
+    assert reads.value == 40
+
+
 def test_replay_job(spark, data_root):
     data = f"{data_root}/sf0.001"
     _same(replay.replay_table_as_stream(spark, data, rows_per_trigger=500),
